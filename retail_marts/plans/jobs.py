@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import revenue
+from retail_marts.operators import facts, kpis, quality, revenue
 from retail_marts.plans.models import Models
 from retail_marts.sources.raw import scan_raw
 
@@ -135,3 +135,143 @@ def mart_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_axe1(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return revenue.mart_axe1(m.stg_orders, m.stg_order_items)
+
+
+# data tests
+def check_not_null(spark: SparkSession, source_dir: str, relation: str = "stg_orders",
+                   column: str = "customer_id") -> DataFrame:
+    """Rows of ``relation`` where ``column`` is null."""
+    return quality.check_not_null(_models(spark, source_dir).relation(relation), column)
+
+
+def check_unique(spark: SparkSession, source_dir: str, relation: str = "stg_orders",
+                 column: str = "order_id") -> DataFrame:
+    """Values of ``relation.column`` occurring more than once."""
+    return quality.check_unique(_models(spark, source_dir).relation(relation), column)
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str, relation: str = "stg_orders",
+                          column: str = "order_status",
+                          values: tuple[str, ...] = quality.ORDER_STATUSES) -> DataFrame:
+    """Values of ``relation.column`` outside ``values``."""
+    return quality.check_accepted_values(_models(spark, source_dir).relation(relation),
+                                         column, values)
+
+
+def check_expression(spark: SparkSession, source_dir: str, relation: str = "stg_order_items",
+                     predicate: str = "price >= 0") -> DataFrame:
+    """Rows of ``relation`` for which ``predicate`` is false."""
+    return quality.check_expression(_models(spark, source_dir).relation(relation), predicate)
+
+
+def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The default suite of 66 data tests over the models, with failure counts.
+
+    The wide sales and delivery tables are written once to the checkpoint
+    folder, and the marts the tests read are served from those copies.
+    """
+    models = _models(spark, source_dir, as_of).stage()
+    relations = {name: models.relation(name) for name in quality.REPORT_RELATIONS}
+    return quality.quality_report(relations)
+
+
+def validate_raw_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw amounts that would make the money cast fail."""
+    return quality.validate_raw_amounts(scan_raw(spark, source_dir, "raw_order_items"),
+                                        scan_raw(spark, source_dir, "raw_payments"))
+
+
+# KPI inputs and KPIs
+def _order_facts(m: Models) -> DataFrame:
+    return facts.order_facts(m.stg_orders, m.stg_customers, m.stg_payments)
+
+
+def _item_facts(m: Models) -> DataFrame:
+    return facts.item_facts(m.stg_orders, m.stg_order_items, m.stg_products)
+
+
+def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _order_facts(_models(spark, source_dir))
+
+
+def item_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _item_facts(_models(spark, source_dir))
+
+
+def kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_overview(order_facts(spark, source_dir))
+
+
+def kpi_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_monthly_sales(order_facts(spark, source_dir))
+
+
+def kpi_mom_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_mom_growth(kpi_monthly_sales(spark, source_dir))
+
+
+def kpi_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_seasonality(kpi_monthly_sales(spark, source_dir))
+
+
+def kpi_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_revenue_by_state(order_facts(spark, source_dir))
+
+
+def kpi_top_cities(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return kpis.kpi_top_cities(order_facts(spark, source_dir), n)
+
+
+def kpi_basket_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_basket_by_city(order_facts(spark, source_dir))
+
+
+def kpi_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_delivery_by_state(_models(spark, source_dir).int_delivery)
+
+
+def kpi_underperforming_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    delivery = m.int_delivery
+    return kpis.kpi_underperforming_states(kpis.kpi_revenue_by_state(_order_facts(m)),
+                                           kpis.kpi_delivery_by_state(delivery), delivery)
+
+
+def kpi_top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return kpis.kpi_top_categories(item_facts(spark, source_dir), n)
+
+
+def kpi_price_vs_demand(spark: SparkSession, source_dir: str, band_width: float = 50) -> DataFrame:
+    return kpis.kpi_price_vs_demand(item_facts(spark, source_dir), band_width)
+
+
+def kpi_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_category_trend(item_facts(spark, source_dir))
+
+
+def kpi_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_payment_mix(_models(spark, source_dir).stg_payments)
+
+
+def kpi_basket_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_basket_by_payment_type(_models(spark, source_dir).stg_payments)
+
+
+def kpi_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_retention(order_facts(spark, source_dir))
+
+
+def kpi_rfm_by_order(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    return kpis.kpi_rfm_by_order(order_facts(spark, source_dir), as_of)
+
+
+def kpi_segment_summary(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                        source: str = "kpi_rfm_by_order") -> DataFrame:
+    """Segment summary of ``kpi_rfm_by_order`` (default) or of ``mart_customer_rfm``."""
+    if source == "mart_customer_rfm":
+        rfm = mart_customer_rfm(spark, source_dir, as_of)
+    elif source == "kpi_rfm_by_order":
+        rfm = kpi_rfm_by_order(spark, source_dir, as_of)
+    else:
+        raise ValueError(f"unknown segmentation {source!r}")
+    return kpis.kpi_segment_summary(rfm)
