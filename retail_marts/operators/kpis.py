@@ -23,6 +23,7 @@ from retail_marts.operators.rfm import (
     SCORE_BUCKETS,
     SEGMENT_SQL,
     as_of_column,
+    date_sql,
     score_orders,
     segment,
 )
@@ -357,12 +358,12 @@ SELECT a.cohort_month, a.months_since, a.active, s.active AS cohort_size,
 FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since = 0"""
 
 
-def kpi_rfm_by_order_sql(as_of: str) -> str:
+def kpi_rfm_by_order_sql(as_of: dt.date | str | None = None) -> str:
     """DuckDB statement of ``kpi_rfm_by_order``, used as a test oracle."""
     return f"""
 WITH m AS (
   SELECT customer_id,
-         CAST(date_diff('day', CAST(MAX(ordered_at) AS DATE), DATE '{as_of}') AS BIGINT) AS recency,
+         CAST(date_diff('day', CAST(MAX(ordered_at) AS DATE), {date_sql(as_of)}) AS BIGINT) AS recency,
          COUNT(*) AS frequency, {_REV} AS monetary
   FROM ({ORDER_FACTS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id),
 s AS (
@@ -374,7 +375,7 @@ s AS (
 SELECT *, {SEGMENT_SQL} AS segment FROM s"""
 
 
-def kpi_segment_summary_sql(as_of: str) -> str:
+def kpi_segment_summary_sql(as_of: dt.date | str | None = None) -> str:
     """DuckDB statement of ``kpi_segment_summary`` over ``kpi_rfm_by_order``."""
     return f"""
 WITH r AS ({kpi_rfm_by_order_sql(as_of)}),

@@ -183,7 +183,7 @@ def _failing_amounts(df: DataFrame, source: str, amounts: list[tuple[str, Column
 
 
 # DuckDB statements of the default test instances and of the report, used as test oracles.
-def _relation_sql(as_of: str) -> dict[str, str]:
+def _relation_sql(as_of) -> dict[str, str]:
     from retail_marts.operators import cleaning, marts, rfm, sales
 
     return {
@@ -221,7 +221,7 @@ def _test_failures_sql(test: DataTest, relation_sql: str) -> str:
             f"'{c}' AS \"column\", ({body}) AS failures")
 
 
-def quality_report_sql(as_of: str, tests: tuple[DataTest, ...] = DEFAULT_SUITE) -> str:
+def quality_report_sql(as_of=None, tests: tuple[DataTest, ...] = DEFAULT_SUITE) -> str:
     """DuckDB statement of ``quality_report`` over the raw tables."""
     sql = _relation_sql(as_of)
     parts = "\nUNION ALL\n".join(_test_failures_sql(t, sql[t.relation]) for t in tests)

@@ -84,18 +84,23 @@ def mart_customer_rfm(scores: DataFrame) -> DataFrame:
                                                 F.col("m_score")))
 
 
-def rfm_metrics_sql(as_of: str) -> str:
+def date_sql(as_of: dt.date | str | None) -> str:
+    """A DuckDB date literal for ``as_of``; today when not given."""
+    return "current_date" if as_of is None else f"DATE '{as_of}'"
+
+
+def rfm_metrics_sql(as_of: dt.date | str | None = None) -> str:
     """DuckDB statement of ``rfm_metrics``, used as a test oracle."""
     return f"""
 WITH base AS ({INT_CUSTOMERS_ORDERS_SQL})
 SELECT customer_id,
-       CAST(date_diff('day', CAST(MAX(ordered_at) AS DATE), DATE '{as_of}') AS BIGINT) AS recency,
+       CAST(date_diff('day', CAST(MAX(ordered_at) AS DATE), {date_sql(as_of)}) AS BIGINT) AS recency,
        COUNT(*) AS frequency,
        CAST(SUM(payment) AS DECIMAL(38,2)) AS monetary
 FROM base GROUP BY customer_id"""
 
 
-def rfm_scores_sql(as_of: str) -> str:
+def rfm_scores_sql(as_of: dt.date | str | None = None) -> str:
     """DuckDB statement of ``rfm_scores``, used as a test oracle."""
     return f"""
 WITH m AS ({rfm_metrics_sql(as_of)})
@@ -113,6 +118,6 @@ SEGMENT_SQL = """CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN '
             ELSE 'En developpement' END"""
 
 
-def mart_customer_rfm_sql(as_of: str) -> str:
+def mart_customer_rfm_sql(as_of: dt.date | str | None = None) -> str:
     """DuckDB statement of ``mart_customer_rfm``, used as a test oracle."""
     return f"SELECT *, {SEGMENT_SQL} AS segment FROM ({rfm_scores_sql(as_of)})"

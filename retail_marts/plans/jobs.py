@@ -12,7 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.operators import facts, kpis, quality, revenue
+from retail_marts.plans import refresh
 from retail_marts.plans.models import Models
+from retail_marts.session import default_output_root
+from retail_marts.sources import sinks
 from retail_marts.sources.raw import scan_raw
 
 AsOf = dt.date | str | None
@@ -275,3 +278,51 @@ def kpi_segment_summary(spark: SparkSession, source_dir: str, as_of: AsOf = None
     else:
         raise ValueError(f"unknown segmentation {source!r}")
     return kpis.kpi_segment_summary(rfm)
+
+
+# publishing and full builds
+def _tables_root(spark: SparkSession, source_dir: str) -> str:
+    return default_output_root(spark, source_dir, "tables")
+
+
+def _exports_root(spark: SparkSession, source_dir: str, what: str) -> str:
+    return default_output_root(spark, source_dir, f"exports/{what}")
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the five cleaning and three joined relations as temporary views."""
+    return sinks.publish_views(spark, _models(spark, source_dir).views())
+
+
+def materialize_marts(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                      database: str | None = None, location: str | None = None) -> DataFrame:
+    """Replace the eight mart tables; returns (mart, rows) read back."""
+    models = _models(spark, source_dir, as_of).stage()
+    return sinks.materialize_marts(spark, models.marts(), database,
+                                   location or _tables_root(spark, source_dir))
+
+
+def export_marts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                 as_of: AsOf = None) -> DataFrame:
+    """Write the eight marts as Snappy Parquet under ``out_dir``; returns (mart, path, rows)."""
+    models = _models(spark, source_dir, as_of).stage()
+    return sinks.export_marts(spark, models.marts(),
+                              out_dir or _exports_root(spark, source_dir, "marts"))
+
+
+def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                 out_dir: str | None = None, database: str | None = None,
+                 location: str | None = None) -> DataFrame:
+    """Rebuild, replace, test and export all marts; returns (mart, rows, failed_checks)."""
+    return refresh.full_refresh(_models(spark, source_dir, as_of),
+                                out_dir or _exports_root(spark, source_dir, "marts"),
+                                database, location or _tables_root(spark, source_dir))
+
+
+def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                       out_dir: str | None = None, database: str | None = None,
+                       location: str | None = None) -> DataFrame:
+    """Rebuild, replace and export the seventeen KPI tables; returns (kpi, rows)."""
+    return refresh.refresh_kpi_tables(_models(spark, source_dir, as_of),
+                                      out_dir or _exports_root(spark, source_dir, "kpis"),
+                                      database, location or _tables_root(spark, source_dir))

@@ -20,6 +20,9 @@ from retail_marts.operators import cleaning, marts, rfm, sales
 from retail_marts.session import checkpoint_dir
 from retail_marts.sources.raw import RawTables
 
+VIEW_NAMES = ("stg_orders", "stg_customers", "stg_order_items", "stg_payments", "stg_products",
+              "int_sales", "int_customers_orders", "int_delivery")
+
 
 class Models:
     """All cleaning, joined and mart relations over one set of raw tables."""
@@ -133,12 +136,24 @@ class Models:
     def marts(self) -> dict[str, DataFrame]:
         return {name: self.relation(name) for name in marts.MART_NAMES}
 
+    def use(self, name: str, df: DataFrame) -> "Models":
+        """Serve ``int_sales`` or ``int_delivery`` (and all that derives from it) from ``df``."""
+        if name not in ("int_sales", "int_delivery"):
+            raise KeyError(f"{name} cannot be replaced")
+        self._staged[name] = df
+        self.__dict__.pop("rfm_scores", None)
+        return self
+
     def stage(self, location: str | None = None) -> "Models":
         """Write the sales and delivery tables once and read downstream relations from them."""
-        if not self._staged:
-            base = location or f"{checkpoint_dir(self.spark).rstrip('/')}/models-{uuid.uuid4().hex}"
-            for name, df in (("int_sales", self._int_sales), ("int_delivery", self._int_delivery)):
+        base = location or f"{checkpoint_dir(self.spark).rstrip('/')}/models-{uuid.uuid4().hex}"
+        for name, df in (("int_sales", self._int_sales), ("int_delivery", self._int_delivery)):
+            if name not in self._staged:
                 path = f"{base}/{name}"
                 df.write.mode("overwrite").parquet(path)
-                self._staged[name] = self.spark.read.parquet(path)
+                self.use(name, self.spark.read.parquet(path))
         return self
+
+    def views(self) -> dict[str, DataFrame]:
+        """The cleaning and joined relations, by their published names."""
+        return {name: self.relation(name) for name in VIEW_NAMES}
