@@ -17,6 +17,8 @@ from retail_marts.plans.models import Models
 from retail_marts.session import default_output_root
 from retail_marts.sources import sinks
 from retail_marts.sources.raw import scan_raw
+from retail_marts.streaming import ingest, rollups
+from retail_marts.streaming import quality as stream_quality
 
 AsOf = dt.date | str | None
 
@@ -326,3 +328,47 @@ def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     return refresh.refresh_kpi_tables(_models(spark, source_dir, as_of),
                                       out_dir or _exports_root(spark, source_dir, "kpis"),
                                       database, location or _tables_root(spark, source_dir))
+
+
+# streams
+def _stream_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    return default_output_root(spark, source_dir, f"streams/{job}")
+
+
+def stream_ingest_raw(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the raw file streams exactly once; returns (table_name, rows) of the landing tables.
+
+    Progress and landing folders live under ``state_dir``; running again on the
+    same folders resumes where the last run stopped.
+    """
+    root = state_dir or _stream_root(spark, source_dir, "ingest")
+    return ingest.ingest_raw(spark, source_dir, f"{root}/landing", f"{root}/checkpoints",
+                             max_files_per_trigger)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process all arrived order and payment files, then return the current daily revenue."""
+    root = state_dir or _stream_root(spark, source_dir, "daily_revenue")
+    rollups.start_daily_revenue(spark, source_dir, root, True,
+                                max_files_per_trigger).awaitTermination()
+    return rollups.daily_revenue(spark, root)
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process all arrived order and payment files, then return the current monthly sales."""
+    root = state_dir or _stream_root(spark, source_dir, "monthly_sales")
+    rollups.start_monthly_sales(spark, source_dir, root, True,
+                                max_files_per_trigger).awaitTermination()
+    return rollups.monthly_sales(spark, root)
+
+
+def stream_quality_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process all arrived raw files, then return the current cleaning-relation test counts."""
+    root = state_dir or _stream_root(spark, source_dir, "quality_counts")
+    stream_quality.start_quality_counts(spark, source_dir, root, True,
+                                        max_files_per_trigger).awaitTermination()
+    return stream_quality.quality_counts(spark, root)
