@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import facts, kpis, quality, revenue
+from retail_marts.operators import approx, facts, forecast, kpis, quality, revenue
 from retail_marts.plans import refresh
 from retail_marts.plans.models import Models
 from retail_marts.session import default_output_root
@@ -372,3 +372,26 @@ def stream_quality_counts(spark: SparkSession, source_dir: str, state_dir: str |
     stream_quality.start_quality_counts(spark, source_dir, root, True,
                                         max_files_per_trigger).awaitTermination()
     return stream_quality.quality_counts(spark, root)
+
+
+# approximate KPIs and forecast
+def approx_kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_kpi_overview(order_facts(spark, source_dir))
+
+
+def approx_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_delivery_by_state(_models(spark, source_dir).int_delivery)
+
+
+def approx_rfm_scores(spark: SparkSession, source_dir: str, as_of: AsOf = None,
+                      sample_size: int = 200_000) -> DataFrame:
+    return approx.approx_rfm_scores(_models(spark, source_dir, as_of).rfm_metrics, sample_size)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return approx.approx_top_products(item_facts(spark, source_dir), k)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:
+    """Trend-and-season forecast of monthly revenue for ``horizon`` months ahead."""
+    return forecast.revenue_forecast(kpi_monthly_sales(spark, source_dir), horizon)
