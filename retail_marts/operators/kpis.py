@@ -28,6 +28,7 @@ from retail_marts.operators.rfm import (
     segment,
 )
 from retail_marts.operators.sales import INT_DELIVERY_SQL
+from retail_marts.session import checkpoint_dir
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -224,7 +225,8 @@ def kpi_rfm_by_order(order_facts: DataFrame, as_of: dt.date | str | None = None)
                        F.datediff(as_of_column(as_of), F.to_date("last_order")).cast("bigint")
                        .alias("recency"),
                        "frequency", "monetary"))
-    scored = metrics
+    checkpoint_dir(order_facts.sparkSession)
+    scored = metrics.checkpoint(eager=True)
     for name, order in score_orders().items():
         scored = with_ntile(scored, order, SCORE_BUCKETS, f"{name}_bucket")
         scored = scored.withColumn(name, (F.lit(SCORE_BUCKETS + 1) - F.col(f"{name}_bucket"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.money import sum_money
 from retail_marts.operators.ranking import with_ntile
 from retail_marts.operators.sales import INT_CUSTOMERS_ORDERS_SQL
+from retail_marts.session import checkpoint_dir
 
 SEGMENTS = ("Champion", "Fidele", "Perdu", "A risque", "En developpement")
 SCORE_BUCKETS = 5
@@ -61,8 +62,14 @@ def score_orders(recency: str = "recency", frequency: str = "frequency",
 
 
 def rfm_scores(metrics: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """Add the global recency, frequency and monetary quintiles (1 = best)."""
-    scored = metrics
+    """Add the global recency, frequency and monetary quintiles (1 = best).
+
+    The metrics (one row per customer) are checkpointed first, so the sales
+    aggregation behind them runs once rather than once for the range bounds
+    and again for the ranked frame.
+    """
+    checkpoint_dir(metrics.sparkSession)
+    scored = metrics.checkpoint(eager=True)
     for name, order in score_orders().items():
         scored = with_ntile(scored, order, buckets, name)
     return scored.select("customer_id", "recency", "frequency", "monetary",

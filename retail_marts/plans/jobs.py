@@ -318,7 +318,7 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     """Rebuild, replace, test and export all marts; returns (mart, rows, failed_checks)."""
     return refresh.full_refresh(_models(spark, source_dir, as_of),
                                 out_dir or _exports_root(spark, source_dir, "marts"),
-                                database, location or _tables_root(spark, source_dir))
+                                database, location)
 
 
 def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,
@@ -327,7 +327,7 @@ def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     """Rebuild, replace and export the seventeen KPI tables; returns (kpi, rows)."""
     return refresh.refresh_kpi_tables(_models(spark, source_dir, as_of),
                                       out_dir or _exports_root(spark, source_dir, "kpis"),
-                                      database, location or _tables_root(spark, source_dir))
+                                      database, location)
 
 
 # streams

@@ -39,7 +39,7 @@ class Models:
 
     @property
     def spark(self) -> SparkSession:
-        return self.raw.orders.sparkSession
+        return self.raw.spark
 
     # cleaning
     @cached_property

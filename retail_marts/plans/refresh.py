@@ -41,12 +41,17 @@ def full_refresh(models: Models, out_dir: str, database: str | None = None,
     Returns (mart, rows, failed_checks): the row count of each written table
     and the number of its data tests with failures. Failing tests never stop
     the build; the whole report is also kept as the table ``quality_report``.
+
+    Without ``location`` each mart table is stored in its export folder
+    ``out_dir/<mart>``, so one write produces both; with it, the tables live
+    under ``location`` and the export is a copy of the written tables.
     """
     spark = models.spark
     sinks.publish_views(spark, models.views())
+    storage = location or out_dir
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        return spark.table(sinks.write_table(df, name, database, location))
+        return spark.table(sinks.write_table(df, name, database, storage))
 
     models.use("int_sales", write("mart_general", models.mart_general))
     models.use("int_delivery", write("mart_delivery_delay", models.mart_delivery_delay))
@@ -58,7 +63,8 @@ def full_refresh(models: Models, out_dir: str, database: str | None = None,
     relations = {name: tables[name] if name in tables else models.relation(name)
                  for name in quality.REPORT_RELATIONS}
     report = write("quality_report", quality.quality_report(relations))
-    sinks.export_marts(spark, {name: tables[name] for name in MART_NAMES}, out_dir)
+    if location and location.rstrip("/") != out_dir.rstrip("/"):
+        sinks.export_marts(spark, {name: tables[name] for name in MART_NAMES}, out_dir)
 
     failed = (report.where(F.col("failures") > 0).groupBy("relation")
               .agg(F.count(F.lit(1)).alias("failed_checks")))
@@ -109,12 +115,17 @@ def kpi_tables(models: Models, stage_dir: str | None = None) -> dict[str, DataFr
 
 def refresh_kpi_tables(models: Models, out_dir: str, database: str | None = None,
                        location: str | None = None) -> DataFrame:
-    """Replace and export the seventeen KPI tables; returns (kpi, rows) read back."""
+    """Replace and export the seventeen KPI tables; returns (kpi, rows) read back.
+
+    Without ``location`` each table is stored in its export folder, so one
+    write produces both.
+    """
     spark = models.spark
     written: dict[str, DataFrame] = {}
     for name, df in kpi_tables(models).items():
         if name == "kpi_segment_summary":
             df = kpis.kpi_segment_summary(written["kpi_rfm_by_order"])
-        written[name] = spark.table(sinks.write_table(df, name, database, location))
-    sinks.export_parquet(spark, written, out_dir, "kpi")
+        written[name] = spark.table(sinks.write_table(df, name, database, location or out_dir))
+    if location and location.rstrip("/") != out_dir.rstrip("/"):
+        sinks.export_parquet(spark, written, out_dir, "kpi")
     return sinks.row_counts(written, "kpi")

@@ -8,8 +8,6 @@ instead of being silently widened or filled with nulls.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -48,22 +46,59 @@ def scan_raw(spark: SparkSession, location: str, name: str, verify: bool = True)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The five raw relations every model starts from."""
+    """The five raw relations every model starts from.
+
+    Built from DataFrames, or with ``read`` from a location, in which case
+    each table is scanned (and its stored schema checked) on first use only.
+    """
+
+    NAMES = {"orders": "raw_orders", "customers": "raw_customers",
+             "order_items": "raw_order_items", "payments": "raw_payments",
+             "products": "raw_products"}
 
-    orders: DataFrame
-    customers: DataFrame
-    order_items: DataFrame
-    payments: DataFrame
-    products: DataFrame
+    def __init__(self, orders: DataFrame | None = None, customers: DataFrame | None = None,
+                 order_items: DataFrame | None = None, payments: DataFrame | None = None,
+                 products: DataFrame | None = None,
+                 spark: SparkSession | None = None, location: str | None = None):
+        self._frames = {"orders": orders, "customers": customers, "order_items": order_items,
+                        "payments": payments, "products": products}
+        self._spark = spark
+        self._location = location
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> "RawTables":
-        return cls(
-            orders=scan_raw(spark, location, "raw_orders"),
-            customers=scan_raw(spark, location, "raw_customers"),
-            order_items=scan_raw(spark, location, "raw_order_items"),
-            payments=scan_raw(spark, location, "raw_payments"),
-            products=scan_raw(spark, location, "raw_products"),
-        )
+        return cls(spark=spark, location=location)
+
+    def _get(self, key: str) -> DataFrame:
+        if self._frames[key] is None:
+            if self._location is None:
+                raise ValueError(f"no {self.NAMES[key]} given")
+            self._frames[key] = scan_raw(self._spark, self._location, self.NAMES[key])
+        return self._frames[key]
+
+    @property
+    def spark(self) -> SparkSession:
+        if self._spark is not None:
+            return self._spark
+        return next(df for df in self._frames.values() if df is not None).sparkSession
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self._get("order_items")
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._get("payments")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")

@@ -103,6 +103,13 @@ def test_full_refresh_summary_and_rerun(spark):
     second = sorted(tuple(r) for r in jobs.full_refresh(
         spark, location, as_of=AS_OF, out_dir=out, location=tables).collect())
     assert first == second
+    shared = tempfile.mkdtemp(prefix="refresh-shared-")
+    third = sorted(tuple(r) for r in jobs.full_refresh(
+        spark, location, as_of=AS_OF, out_dir=shared).collect())
+    assert third == first
+    for mart, rows, _ in third:
+        back = spark.read.parquet(f"{shared}/{mart}")
+        assert back.count() == rows and _types(back) == _declared(mart)
 
 
 def test_refresh_kpi_tables(spark):
