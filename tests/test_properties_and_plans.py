@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retail_marts.operators import rfm
+from retail_marts.operators import rfm, sales
 from retail_marts.operators.ranking import with_ntile
 from retail_marts.plans import jobs
 
@@ -95,3 +95,38 @@ def test_scans_prune_columns_and_push_filters(spark):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
     facts_plan = _plan(jobs.kpi_payment_mix(spark, location))
     assert "ReadSchema: struct<payment_type:string,payment_value:double>" in facts_plan
+
+
+def test_hot_product_partition_is_split(spark):
+    """The product on a tenth of all lines gets its join partition split, results unchanged."""
+    location = data_dir("sf0.01")
+    models = jobs._models(spark, location)
+    # Several map tasks, as any large input has; a single-file table would give one.
+    items = models.stg_order_items.repartition(8)
+    expected = sorted(map(repr, sales.int_sales(
+        models.stg_orders, items, models.stg_payments, models.stg_customers,
+        models.stg_products).collect()))
+    settings_ = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings_}
+    try:
+        for k, v in settings_.items():
+            spark.conf.set(k, v)
+        df = sales.int_sales(models.stg_orders, items, models.stg_payments,
+                             models.stg_customers, models.stg_products)
+        got = sorted(map(repr, df.collect()))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert got == expected
