@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions.money import SUM_OF_MONEY, sum_money
-from retail_marts.operators.cleaning import STG_PAYMENTS_SQL
-from retail_marts.operators.facts import ITEM_FACTS_SQL, ORDER_FACTS_SQL
+from retail_marts.operators.cleaning import STG_CUSTOMERS_SQL, STG_PAYMENTS_SQL
+from retail_marts.operators.facts import ITEM_FACTS_SQL, ORDER_FACTS_SQL, one_customer_row
 from retail_marts.operators.ranking import with_ntile
 from retail_marts.operators.rfm import (
     SCORE_BUCKETS,
@@ -236,6 +236,37 @@ def kpi_rfm_by_order(order_facts: DataFrame, as_of: dt.date | str | None = None)
         segment(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("segment"))
 
 
+def kpi_delivery_lateness(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Deliveries against the promised date per customer state.
+
+    One record per order id (the same choice as ``order_facts``, with the
+    promised date carried along); its state comes from the customer row with
+    the smallest (city, etat). Per state: delivered orders, those delivered
+    after the promised date, their share, and their mean days late.
+    """
+    record = F.struct(
+        F.col("order_delivered_timestamp").alias("delivered_at"),
+        F.col("order_approved_at").alias("approved_at"),
+        F.coalesce(F.col("order_status"), F.lit("unknown")).alias("order_status"),
+        F.col("customer_id").alias("customer_id"),
+        F.col("order_purchase_timestamp").alias("ordered_at"),
+        F.col("order_estimated_delivery_date").alias("promised"))
+    latest = (raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.max(record).alias("r"))
+              .select("order_id", "r.customer_id", "r.delivered_at", "r.promised"))
+    cust = one_customer_row(customers)
+    located = latest.join(cust, latest["customer_id"] == cust["c_customer_id"], "left")
+    days_late = F.datediff(F.to_date("delivered_at"), F.col("promised"))
+    late = F.col("delivered_at").isNotNull() & (days_late > 0)
+    delivered = F.count("delivered_at")
+    n_late = F.count_if(late)
+    return located.groupBy("etat").agg(
+        delivered.alias("delivered"),
+        n_late.alias("late"),
+        ratio(n_late, delivered).alias("late_share"),
+        F.avg(F.when(late, days_late)).cast("double").alias("mean_days_late"))
+
+
 def kpi_segment_summary(rfm: DataFrame) -> DataFrame:
     """Customers, customer share, monetary total and mean recency per segment."""
     grouped = rfm.groupBy("segment").agg(
@@ -388,3 +419,32 @@ WITH r AS ({kpi_rfm_by_order_sql(as_of)}),
 SELECT segment, customers, {_ratio_sql("customers", "(SELECT SUM(customers) FROM g)")}
          AS customer_share, monetary, mean_recency
 FROM g"""
+
+
+KPI_DELIVERY_LATENESS_SQL = f"""
+WITH stg_customers AS ({STG_CUSTOMERS_SQL}),
+     ranked AS (
+       SELECT order_id, customer_id, order_delivered_timestamp AS delivered_at,
+              order_estimated_delivery_date AS promised,
+              row_number() OVER (PARTITION BY order_id ORDER BY
+                order_delivered_timestamp DESC NULLS LAST, order_approved_at DESC NULLS LAST,
+                COALESCE(order_status, 'unknown') DESC NULLS LAST, customer_id DESC NULLS LAST,
+                order_purchase_timestamp DESC NULLS LAST,
+                order_estimated_delivery_date DESC NULLS LAST) AS rn
+       FROM raw_orders WHERE order_id IS NOT NULL),
+     cust AS (
+       SELECT customer_id, etat, row_number() OVER (PARTITION BY customer_id
+           ORDER BY city ASC NULLS LAST, etat ASC NULLS LAST) AS rn
+       FROM stg_customers WHERE customer_id IS NOT NULL),
+     j AS (
+       SELECT c.etat, r.delivered_at,
+              date_diff('day', r.promised, CAST(r.delivered_at AS DATE)) AS days_late
+       FROM ranked r LEFT JOIN cust c ON c.customer_id = r.customer_id AND c.rn = 1
+       WHERE r.rn = 1)
+SELECT etat, COUNT(delivered_at) AS delivered,
+       COUNT(*) FILTER (WHERE delivered_at IS NOT NULL AND days_late > 0) AS late,
+       {_ratio_sql("COUNT(*) FILTER (WHERE delivered_at IS NOT NULL AND days_late > 0)",
+                   "COUNT(delivered_at)")} AS late_share,
+       AVG(CASE WHEN delivered_at IS NOT NULL AND days_late > 0 THEN days_late END)
+         AS mean_days_late
+FROM j GROUP BY etat"""

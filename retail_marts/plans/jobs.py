@@ -242,6 +242,12 @@ def kpi_underperforming_states(spark: SparkSession, source_dir: str) -> DataFram
                                            kpis.kpi_delivery_by_state(delivery), delivery)
 
 
+def kpi_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries later than the promised date, per customer state."""
+    m = _models(spark, source_dir)
+    return kpis.kpi_delivery_lateness(m.raw.orders, m.stg_customers)
+
+
 def kpi_top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     return kpis.kpi_top_categories(item_facts(spark, source_dir), n)
 

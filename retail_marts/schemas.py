@@ -142,6 +142,8 @@ OUTPUT_DDL: dict[str, str] = {
     "kpi_retention": (
         "cohort_month date, months_since int, active bigint, cohort_size bigint, retention double"),
     "kpi_rfm_by_order": _RFM + ", segment string",
+    "kpi_delivery_lateness": (
+        "etat string, delivered bigint, late bigint, late_share double, mean_days_late double"),
     "kpi_segment_summary": (
         "segment string, customers bigint, customer_share double, monetary decimal(38,2), "
         "mean_recency double"),
