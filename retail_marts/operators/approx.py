@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions.money import SUM_OF_MONEY
 from retail_marts.operators.kpis import ratio
 from retail_marts.schemas import columns
+from retail_marts.session import checkpoint_dir
 
 
 def approx_kpi_overview(order_facts: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -102,9 +103,14 @@ def approx_ntile(df: DataFrame, key: Column, k: int, name: str, n: int,
 
 def approx_rfm_scores(metrics: DataFrame, sample_size: int = 200_000, buckets: int = 5,
                       seed: int = 17) -> DataFrame:
-    """RFM quintile scores with positions estimated to within about 1% of the row count."""
-    n = metrics.count()
-    scored = metrics
+    """RFM quintile scores with positions estimated to within about 1% of the row count.
+
+    The metrics (one row per customer) are checkpointed first, so the sales
+    aggregation behind them runs once for the count, the samples and the scores.
+    """
+    checkpoint_dir(metrics.sparkSession)
+    scored = metrics.checkpoint(eager=True)
+    n = scored.count()
     for name, metric, descending in (("r_score", "recency", False),
                                      ("f_score", "frequency", True),
                                      ("m_score", "monetary", True)):

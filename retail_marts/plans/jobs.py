@@ -177,7 +177,10 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) ->
     """
     models = _models(spark, source_dir, as_of).stage()
     relations = {name: models.relation(name) for name in quality.REPORT_RELATIONS}
-    return quality.quality_report(relations)
+    report = quality.quality_report(relations)
+    rows = report.collect()  # 66 rows, one per test
+    models.release()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def validate_raw_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,16 +309,20 @@ def materialize_marts(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                       database: str | None = None, location: str | None = None) -> DataFrame:
     """Replace the eight mart tables; returns (mart, rows) read back."""
     models = _models(spark, source_dir, as_of).stage()
-    return sinks.materialize_marts(spark, models.marts(), database,
-                                   location or _tables_root(spark, source_dir))
+    summary = sinks.materialize_marts(spark, models.marts(), database,
+                                      location or _tables_root(spark, source_dir))
+    models.release()
+    return summary
 
 
 def export_marts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                  as_of: AsOf = None) -> DataFrame:
     """Write the eight marts as Snappy Parquet under ``out_dir``; returns (mart, path, rows)."""
     models = _models(spark, source_dir, as_of).stage()
-    return sinks.export_marts(spark, models.marts(),
-                              out_dir or _exports_root(spark, source_dir, "marts"))
+    summary = sinks.export_marts(spark, models.marts(),
+                                 out_dir or _exports_root(spark, source_dir, "marts"))
+    models.release()
+    return summary
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,

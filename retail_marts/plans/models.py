@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.operators import cleaning, marts, rfm, sales
-from retail_marts.session import checkpoint_dir
+from retail_marts.session import checkpoint_dir, remove_folder
 from retail_marts.sources.raw import RawTables
 
 VIEW_NAMES = ("stg_orders", "stg_customers", "stg_order_items", "stg_payments", "stg_products",
@@ -31,6 +31,7 @@ class Models:
         self.raw = raw
         self.as_of = as_of
         self._staged: dict[str, DataFrame] = {}
+        self._stage_root: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, location: str,
@@ -145,15 +146,29 @@ class Models:
         return self
 
     def stage(self, location: str | None = None) -> "Models":
-        """Write the sales and delivery tables once and read downstream relations from them."""
-        base = location or f"{checkpoint_dir(self.spark).rstrip('/')}/models-{uuid.uuid4().hex}"
+        """Write the sales and delivery tables once and read downstream relations from them.
+
+        Without ``location`` the copies go to a new folder in the checkpoint
+        folder, which ``release`` removes once the caller no longer reads them.
+        """
+        if location is None:
+            location = f"{checkpoint_dir(self.spark).rstrip('/')}/models-{uuid.uuid4().hex}"
+            self._stage_root = location
         for name, df in (("int_sales", self._int_sales), ("int_delivery", self._int_delivery)):
             if name not in self._staged:
-                path = f"{base}/{name}"
+                path = f"{location}/{name}"
                 df.write.mode("overwrite").parquet(path)
                 self.use(name, self.spark.read.parquet(path))
         return self
 
+    def release(self) -> None:
+        """Remove the staged copies this object wrote, and stop serving relations from them."""
+        if self._stage_root is not None:
+            remove_folder(self.spark, self._stage_root)
+            self._stage_root = None
+            self._staged.clear()
+            self.__dict__.pop("rfm_scores", None)
+
     def views(self) -> dict[str, DataFrame]:
         """The cleaning and joined relations, by their published names."""
         return {name: self.relation(name) for name in VIEW_NAMES}

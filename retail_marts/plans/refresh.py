@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.operators import facts, kpis, quality
 from retail_marts.operators.marts import MART_NAMES
 from retail_marts.plans.models import Models
-from retail_marts.session import checkpoint_dir
+from retail_marts.session import checkpoint_dir, remove_folder
 from retail_marts.sources import sinks
 
 KPI_NAMES = (
@@ -75,11 +75,10 @@ def full_refresh(models: Models, out_dir: str, database: str | None = None,
                          .alias("failed_checks"))
 
 
-def kpi_tables(models: Models, stage_dir: str | None = None) -> dict[str, DataFrame]:
-    """All seventeen KPI relations with default parameters, over staged facts."""
+def kpi_tables(models: Models, stage_dir: str) -> dict[str, DataFrame]:
+    """All seventeen KPI relations with default parameters, over facts staged in ``stage_dir``."""
     spark = models.spark
-    base = stage_dir or f"{checkpoint_dir(spark).rstrip('/')}/kpi-facts-{uuid.uuid4().hex}"
-    of_path, if_path = f"{base}/order_facts", f"{base}/item_facts"
+    of_path, if_path = f"{stage_dir}/order_facts", f"{stage_dir}/item_facts"
     facts.order_facts(models.stg_orders, models.stg_customers, models.stg_payments) \
         .write.mode("overwrite").parquet(of_path)
     facts.item_facts(models.stg_orders, models.stg_order_items, models.stg_products) \
@@ -121,11 +120,13 @@ def refresh_kpi_tables(models: Models, out_dir: str, database: str | None = None
     write produces both.
     """
     spark = models.spark
+    stage_dir = f"{checkpoint_dir(spark).rstrip('/')}/kpi-facts-{uuid.uuid4().hex}"
     written: dict[str, DataFrame] = {}
-    for name, df in kpi_tables(models).items():
+    for name, df in kpi_tables(models, stage_dir).items():
         if name == "kpi_segment_summary":
             df = kpis.kpi_segment_summary(written["kpi_rfm_by_order"])
         written[name] = spark.table(sinks.write_table(df, name, database, location or out_dir))
     if location and location.rstrip("/") != out_dir.rstrip("/"):
         sinks.export_parquet(spark, written, out_dir, "kpi")
+    remove_folder(spark, stage_dir)
     return sinks.row_counts(written, "kpi")

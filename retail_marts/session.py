@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
+    # Delete checkpoint files once nothing refers to the checkpointed data any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -79,3 +81,10 @@ def default_output_root(spark: SparkSession, location: str, purpose: str) -> str
     """Folder under the warehouse for outputs a job derives from ``location``."""
     base = warehouse_dir(spark).rstrip("/")
     return f"{base}/retail_marts/{source_key(location)}/{purpose}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created itself in this run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

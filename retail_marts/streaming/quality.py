@@ -31,7 +31,7 @@ from retail_marts.operators.quality import (
     DataTest,
 )
 from retail_marts.schemas import columns
-from retail_marts.streaming.rollups import _changes
+from retail_marts.streaming.rollups import read_changes
 from retail_marts.streaming.sources import batch_folder, raw_stream, start
 
 CLEANING = {
@@ -90,7 +90,7 @@ def start_quality_counts(spark: SparkSession, source: str, state_dir: str, once:
 def quality_counts(spark: SparkSession, state_dir: str,
                    tests: tuple[DataTest, ...] = STREAM_SUITE) -> DataFrame:
     """The current report rows of the cleaning-relation tests."""
-    log = _changes(spark, f"{state_dir.rstrip('/')}/totals", TOTALS)
+    log = read_changes(spark, f"{state_dir.rstrip('/')}/totals", TOTALS)
     latest = log.groupBy("relation", "check", "column", "value").agg(F.max("n").alias("n"))
     counted = F.when(F.col("check").isin(NOT_NULL, EXPRESSION), F.col("n")).otherwise(F.lit(1))
     failures = latest.groupBy(F.col("relation").alias("r"), F.col("check").alias("k"),

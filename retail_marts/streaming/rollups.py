@@ -32,12 +32,12 @@ from retail_marts.operators import cleaning
 from retail_marts.operators.facts import month_start
 from retail_marts.operators.kpis import ratio
 from retail_marts.schemas import columns
-from retail_marts.streaming.sources import _is_directory, batch_folder, raw_stream, start
+from retail_marts.streaming.sources import batch_folder, is_directory, raw_stream, start
 
 
-def _changes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+def read_changes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All committed per-batch changes under ``root`` (empty before the first batch)."""
-    if not _is_directory(spark, root):
+    if not is_directory(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root)
 
@@ -69,7 +69,7 @@ def start_daily_revenue(spark: SparkSession, source: str, state_dir: str, once:
 
 def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current daily revenue: jour, ca."""
-    changes = _changes(spark, f"{state_dir.rstrip('/')}/changes", DAILY_CHANGE)
+    changes = read_changes(spark, f"{state_dir.rstrip('/')}/changes", DAILY_CHANGE)
     return changes.groupBy("jour").agg(F.sum("ca").cast(SUM_OF_MONEY).alias("ca"))
 
 
@@ -176,7 +176,7 @@ def start_monthly_sales(spark: SparkSession, source: str, state_dir: str, once:
 
 def monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current monthly sales: month, revenue, orders, aov."""
-    changes = _changes(spark, f"{state_dir.rstrip('/')}/changes", MONTH_CHANGE)
+    changes = read_changes(spark, f"{state_dir.rstrip('/')}/changes", MONTH_CHANGE)
     totals = changes.groupBy("month_day").agg(
         *[F.sum(c).alias(c) for c in ("cents", "orders", "paying")])
     revenue = (F.col("cents").cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(SUM_OF_MONEY)
