@@ -56,9 +56,9 @@ def full_refresh(models: Models, out_dir: str, database: str | None = None,
     models.use("int_sales", write("mart_general", models.mart_general))
     models.use("int_delivery", write("mart_delivery_delay", models.mart_delivery_delay))
     tables = {"mart_general": models.int_sales, "mart_delivery_delay": models.int_delivery}
-    for name in MART_NAMES:
-        if name not in tables:
-            tables[name] = write(name, models.relation(name))
+    rest = {name: models.relation(name) for name in MART_NAMES if name not in tables}
+    for name, qualified in sinks.write_tables(rest, database, storage).items():
+        tables[name] = spark.table(qualified)
 
     relations = {name: tables[name] if name in tables else models.relation(name)
                  for name in quality.REPORT_RELATIONS}
@@ -121,11 +121,8 @@ def refresh_kpi_tables(models: Models, out_dir: str, database: str | None = None
     """
     spark = models.spark
     stage_dir = f"{checkpoint_dir(spark).rstrip('/')}/kpi-facts-{uuid.uuid4().hex}"
-    written: dict[str, DataFrame] = {}
-    for name, df in kpi_tables(models, stage_dir).items():
-        if name == "kpi_segment_summary":
-            df = kpis.kpi_segment_summary(written["kpi_rfm_by_order"])
-        written[name] = spark.table(sinks.write_table(df, name, database, location or out_dir))
+    names = sinks.write_tables(kpi_tables(models, stage_dir), database, location or out_dir)
+    written = {name: spark.table(qualified) for name, qualified in names.items()}
     if location and location.rstrip("/") != out_dir.rstrip("/"):
         sinks.export_parquet(spark, written, out_dir, "kpi")
     remove_folder(spark, stage_dir)

@@ -9,6 +9,7 @@ Every function returns a small summary read back from what it published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,24 @@ def write_table(df: DataFrame, name: str, database: str | None = None,
     return qualified
 
 
+def write_tables(relations: dict[str, DataFrame], database: str | None = None,
+                 location: str | None = None, parallel: int = 4) -> dict[str, str]:
+    """Replace one table per relation, submitting up to ``parallel`` write jobs at a time.
+
+    Spark runs jobs submitted from several threads side by side, so small
+    tables do not leave the cluster idle while each one is written in turn.
+    Returns the qualified table names.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, name, database, location)
+                   for name, df in relations.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def materialize(spark: SparkSession, relations: dict[str, DataFrame], label: str,
                 database: str | None = None, location: str | None = None) -> DataFrame:
     """Replace one table per relation; returns (label, rows) read back from the tables."""
-    written = {name: write_table(df, name, database, location) for name, df in relations.items()}
+    written = write_tables(relations, database, location)
     return row_counts({name: spark.table(q) for name, q in written.items()}, label)
 
 
