@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Full names of the state codes decoded in the customer view, in the source's
-# own list order. MS has no entry there, so it passes through as its code.
+# Full names of the state codes decoded in the customer view. MS has no entry,
+# so it passes through as its code.
 STATE_NAMES = {
     "PR": "Paraná",
     "SP": "São Paulo",

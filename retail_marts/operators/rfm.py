@@ -1,7 +1,8 @@
 """Recency-frequency-monetary customer segmentation.
 
-``rfm_metrics`` -> ``rfm_scores`` -> ``mart_customer_rfm`` reproduce the source
-model exactly, quirks included: frequency counts fanned-out sales rows, the
+``rfm_metrics`` -> ``rfm_scores`` -> ``mart_customer_rfm`` is the segmentation
+the reporting marts publish, kept with its established definitions so that
+published figures stay comparable: frequency counts fanned-out sales rows, the
 monetary sum repeats payments, and score 1 goes to the most recent, most
 frequent and largest buyers while the segment rules treat high scores as good,
 so the labels come out inverted (the best buyers tend to be 'Perdu'). The
@@ -77,7 +78,7 @@ def rfm_scores(metrics: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
 
 
 def segment(r: Column, f: Column, m: Column) -> Column:
-    """Segment rules of the source model, first match wins."""
+    """Segment rules, first match wins."""
     return (F.when((r >= 4) & (f >= 4) & (m >= 4), F.lit("Champion"))
             .when((f >= 4) & (m >= 3), F.lit("Fidele"))
             .when((r <= 2) & (f <= 2), F.lit("Perdu"))
@@ -86,7 +87,7 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def mart_customer_rfm(scores: DataFrame) -> DataFrame:
-    """The scores plus a segment label (labels inverted as in the source)."""
+    """The scores plus a segment label (inverted labels, see the module notes)."""
     return scores.withColumn("segment", segment(F.col("r_score"), F.col("f_score"),
                                                 F.col("m_score")))
 

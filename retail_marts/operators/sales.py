@@ -1,9 +1,9 @@
 """Joined business tables: the wide sales table, its customer view, and deliveries.
 
-Join plan for ``int_sales``. The source joins orders to items, payments,
-customers and products, all as left joins whose conditions only use the order
-side (or, for products, the item side). Such joins commute, so the plan is
-arranged to keep the fanned-out rows out of every shuffle:
+Join plan for ``int_sales``. The wide sales table joins orders to items,
+payments, customers and products, all as left joins whose conditions only use
+the order side (or, for products, the item side). Such joins commute, so the
+plan is arranged to keep the fanned-out rows out of every shuffle:
 
 * orders pick up their customer rows first (shuffle on customer_id, before any
   fan-out);

@@ -1,4 +1,4 @@
-"""A six-order fixture with expected values worked out by hand from the source SQL.
+"""A six-order fixture with expected values worked out by hand from the model definitions.
 
 All rows below are made up for the test. They cover join fan-out, a midnight
 crossing, an unknown product, the state code without a name, a null city, a
