@@ -1,8 +1,8 @@
 """Approximate KPIs for inputs where exact distinct counts, medians or orderings cost too much.
 
-* ``approx_kpi_overview``: HyperLogLog++ distinct counts (relative standard
-  deviation 0.5%, so a 2% error is four deviations) instead of exact
-  distinct counts, which need a shuffle of every customer id.
+* ``approx_kpi_overview``: HyperLogLog distinct counts (relative standard
+  error 0.4%, so a 2% error is five deviations) instead of exact distinct
+  counts, which need a shuffle of every customer id.
 * ``approx_delivery_by_state``: Greenwald-Khanna percentiles per state with
   rank error 1/accuracy, merged map-side like any partial aggregate.
 * ``approx_rfm_scores``: quintile edges from a sample of bounded size. Each
@@ -32,14 +32,23 @@ from retail_marts.schemas import columns
 from retail_marts.session import checkpoint_dir
 
 
-def approx_kpi_overview(order_facts: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact revenue; approximate distinct orders, customers and paying orders."""
+def approx_kpi_overview(order_facts: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Exact revenue; approximate distinct orders, customers and paying orders.
+
+    The distinct counts are HyperLogLog sketches with 2^lg_k buckets (relative
+    standard error about 1.04 / 2^(lg_k/2), 0.4% for the default), merged
+    map-side, so no id is shuffled.
+    """
     revenue = F.coalesce(F.sum("paid"), F.lit(0)).cast(SUM_OF_MONEY)
-    paying = F.approx_count_distinct(F.when(F.col("paid").isNotNull(), F.col("order_id")), rsd)
+
+    def distinct(col: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
+
+    paying = distinct(F.when(F.col("paid").isNotNull(), F.col("order_id")))
     return order_facts.agg(
         revenue.alias("revenue"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"),
+        distinct(F.col("order_id")).cast("double").alias("orders"),
+        distinct(F.col("customer_id")).cast("double").alias("customers"),
         ratio(revenue, paying).alias("aov"))
 
 

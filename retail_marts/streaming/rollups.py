@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,18 @@ ORDER_STATE = columns(
 MONTH_CHANGE = columns("month_day int, cents bigint, orders bigint, paying bigint")
 
 
-def _ns(value) -> int | None:
-    return None if pd.isna(value) else int(pd.Timestamp(value).value)
+_NAT = np.iinfo(np.int64).min
+_EMPTY_STATE = (False, None, None, None, None, None, None, 0, 0)
 
 
-def _text(value) -> str | None:
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else str(value)
+def _nanos(column: pd.Series) -> list:
+    """Zone-less timestamps as integer nanoseconds, None for null."""
+    values = column.to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    return [None if v == _NAT else int(v) for v in values]
+
+
+def _texts(column: pd.Series) -> list:
+    return [v if isinstance(v, str) else None for v in column.tolist()]
 
 
 def _record_key(fields: tuple) -> tuple:
@@ -106,36 +113,48 @@ def _contribution(state: tuple) -> tuple | None:
 
 def order_month_changes(key: tuple, batches: Iterator[pd.DataFrame],
                         state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order id: fold new records and payments into the state, emit the month changes."""
-    current = state.get if state.exists else (False, None, None, None, None, None, None, 0, 0)
+    """Per order id: fold new records and payments into the state, emit the month changes.
+
+    Called once per order id touched by a micro-batch, with that id's new
+    rows (a handful: its records and payments); columns are read as arrays.
+    """
+    current = state.get if state.exists else _EMPTY_STATE
     has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments = current
     before = _contribution(current)
     best = _record_key((d_ns, a_ns, status, customer, o_ns)) if has_order else None
     for pdf in batches:
-        is_order = pdf["is_order"].astype(bool)
-        pays = pdf.loc[~is_order, "pay_cents"]
-        cents += int(pays.fillna(0).sum())
-        n_payments += int(len(pays))
-        for row in pdf.loc[is_order].itertuples(index=False):
-            fields = (_ns(row.delivered_at), _ns(row.approved_at), _text(row.order_status),
-                      _text(row.customer_id), _ns(row.ordered_at))
-            candidate = _record_key(fields)
+        is_order = pdf["is_order"].to_numpy(dtype=bool)
+        pay_cents = pdf["pay_cents"].to_numpy(dtype="float64")
+        cents += int(np.nansum(pay_cents[~is_order]))
+        n_payments += int((~is_order).sum())
+        if not is_order.any():
+            continue
+        records = zip(is_order, _nanos(pdf["delivered_at"]), _nanos(pdf["approved_at"]),
+                      _texts(pdf["order_status"]), _texts(pdf["customer_id"]),
+                      _nanos(pdf["ordered_at"]), pdf["month_day"].to_numpy(dtype="float64"))
+        for flag, d, a, st, cu, o, md in records:
+            if not flag:
+                continue
+            candidate = _record_key((d, a, st, cu, o))
             if best is None or candidate > best:
-                best = candidate
-                has_order = True
-                d_ns, a_ns, status, customer, o_ns = fields
-                month_day = None if pd.isna(row.month_day) else int(row.month_day)
+                best, has_order = candidate, True
+                d_ns, a_ns, status, customer, o_ns = d, a, st, cu, o
+                month_day = None if np.isnan(md) else int(md)
     after_state = (has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments)
     state.update(after_state)
     after = _contribution(after_state)
+    if before == after:
+        return
     rows = []
-    if before != after:
-        if before is not None:
-            rows.append((before[0], -before[1], -before[2], -before[3]))
-        if after is not None:
-            rows.append(after)
-    yield pd.DataFrame(rows, columns=["month_day", "cents", "orders", "paying"]).astype(
-        {"month_day": "int32", "cents": "int64", "orders": "int64", "paying": "int64"})
+    if before is not None:
+        rows.append((before[0], -before[1], -before[2], -before[3]))
+    if after is not None:
+        rows.append(after)
+    yield pd.DataFrame({
+        "month_day": np.array([r[0] for r in rows], dtype=np.int32),
+        "cents": np.array([r[1] for r in rows], dtype=np.int64),
+        "orders": np.array([r[2] for r in rows], dtype=np.int64),
+        "paying": np.array([r[3] for r in rows], dtype=np.int64)})
 
 
 def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
