@@ -28,6 +28,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
+    # Streaming state (join buffers, per-order state, running counts) in RocksDB on local
+    # disk, checkpointed with each batch, instead of in the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Delete checkpoint files once nothing refers to the checkpointed data any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
