@@ -11,13 +11,15 @@ change tables are small (one row per day or month touched by a batch).
   payment row of its order whichever arrives first, as in the batch rollup.
 * Monthly sales must count each order once, with the order record that the
   batch ``order_facts`` would pick, and a later record may move an order to
-  another month. A small per-order state (best record so far, payment total)
-  emits the retraction of the order's old contribution and its new one.
+  another month. A small per-order state (best record so far, payment total),
+  kept in a map per hash bucket of order ids, emits the retraction of the
+  order's old contribution and its new one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 
 import numpy as np
@@ -25,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from retail_marts.functions.money import SUM_OF_MONEY
@@ -85,6 +87,7 @@ ORDER_STATE = columns(
 MONTH_CHANGE = columns("month_day int, cents bigint, orders bigint, paying bigint")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _NAT = np.iinfo(np.int64).min
 _EMPTY_STATE = (False, None, None, None, None, None, None, 0, 0)
 
@@ -111,24 +114,15 @@ def _contribution(state: tuple) -> tuple | None:
     return month_day, cents, 1, 1 if n_payments > 0 else 0
 
 
-def order_month_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order id: fold new records and payments into the state, emit the month changes.
-
-    Called once per order id touched by a micro-batch, with that id's new
-    rows (a handful: its records and payments); columns are read as arrays.
-    """
-    current = state.get if state.exists else _EMPTY_STATE
-    has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments = current
-    before = _contribution(current)
+def fold_order(state: tuple, pdf: pd.DataFrame) -> tuple:
+    """The order state after folding in new rows of one order id (records and payments)."""
+    has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments = state
     best = _record_key((d_ns, a_ns, status, customer, o_ns)) if has_order else None
-    for pdf in batches:
-        is_order = pdf["is_order"].to_numpy(dtype=bool)
-        pay_cents = pdf["pay_cents"].to_numpy(dtype="float64")
-        cents += int(np.nansum(pay_cents[~is_order]))
-        n_payments += int((~is_order).sum())
-        if not is_order.any():
-            continue
+    is_order = pdf["is_order"].to_numpy(dtype=bool)
+    pay_cents = pdf["pay_cents"].to_numpy(dtype="float64")
+    cents += int(np.nansum(pay_cents[~is_order]))
+    n_payments += int((~is_order).sum())
+    if is_order.any():
         records = zip(is_order, _nanos(pdf["delivered_at"]), _nanos(pdf["approved_at"]),
                       _texts(pdf["order_status"]), _texts(pdf["customer_id"]),
                       _nanos(pdf["ordered_at"]), pdf["month_day"].to_numpy(dtype="float64"))
@@ -140,21 +134,46 @@ def order_month_changes(key: tuple, batches: Iterator[pd.DataFrame],
                 best, has_order = candidate, True
                 d_ns, a_ns, status, customer, o_ns = d, a, st, cu, o
                 month_day = None if np.isnan(md) else int(md)
-    after_state = (has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments)
-    state.update(after_state)
-    after = _contribution(after_state)
-    if before == after:
-        return
-    rows = []
-    if before is not None:
-        rows.append((before[0], -before[1], -before[2], -before[3]))
-    if after is not None:
-        rows.append(after)
-    yield pd.DataFrame({
-        "month_day": np.array([r[0] for r in rows], dtype=np.int32),
-        "cents": np.array([r[1] for r in rows], dtype=np.int64),
-        "orders": np.array([r[2] for r in rows], dtype=np.int64),
-        "paying": np.array([r[3] for r in rows], dtype=np.int64)})
+    return has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments
+
+
+class OrderMonthState(StatefulProcessor):
+    """Per order id (held in a map inside its hash bucket): the best record and payment total.
+
+    Each call handles all new rows of one bucket in a micro-batch, folds them
+    into the touched orders' states and emits the bucket's month changes
+    (retraction of an order's old contribution, addition of its new one),
+    already summed per month.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.orders = handle.getMapState("orders", "order_id string", ORDER_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        changes: dict[int, list[int]] = {}
+        for pdf in rows:
+            for order_id, part in pdf.groupby("order_id", sort=False):
+                before_state = tuple(self.orders.getValue((order_id,)) or _EMPTY_STATE)
+                after_state = fold_order(before_state, part)
+                self.orders.updateValue((order_id,), after_state)
+                before, after = _contribution(before_state), _contribution(after_state)
+                if before == after:
+                    continue
+                for sign, contribution in ((-1, before), (1, after)):
+                    if contribution is not None:
+                        total = changes.setdefault(contribution[0], [0, 0, 0])
+                        for i in range(3):
+                            total[i] += sign * contribution[i + 1]
+        if changes:
+            months = list(changes)
+            yield pd.DataFrame({
+                "month_day": np.array(months, dtype=np.int32),
+                "cents": np.array([changes[m][0] for m in months], dtype=np.int64),
+                "orders": np.array([changes[m][1] for m in months], dtype=np.int64),
+                "paying": np.array([changes[m][2] for m in months], dtype=np.int64)})
+
+    def close(self) -> None:
+        pass
 
 
 def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -174,14 +193,20 @@ def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def start_monthly_sales(spark: SparkSession, source: str, state_dir: str, once: bool = True,
                         max_files_per_trigger: int | None = None,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Start the query that keeps ``monthly_sales(spark, state_dir)`` current."""
+                        processing_time: str | None = None,
+                        buckets: int = 1024) -> StreamingQuery:
+    """Start the query that keeps ``monthly_sales(spark, state_dir)`` current.
+
+    Order ids are spread over ``buckets`` hash buckets, the grouping key of
+    the state; the number must stay the same for the life of ``state_dir``.
+    """
     orders = cleaning.stg_orders(raw_stream(spark, source, "raw_orders", max_files_per_trigger))
     payments = cleaning.stg_payments(
         raw_stream(spark, source, "raw_payments", max_files_per_trigger))
-    changes = (order_events(orders, payments).groupBy("order_id")
-               .applyInPandasWithState(order_month_changes, MONTH_CHANGE, ORDER_STATE,
-                                       "append", GroupStateTimeout.NoTimeout))
+    events = order_events(orders, payments).withColumn(
+        "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
+    changes = events.groupBy("bucket").transformWithStateInPandas(
+        OrderMonthState(), MONTH_CHANGE, "Append", "None")
     changes_root = f"{state_dir.rstrip('/')}/changes"
 
     def write_change(batch: DataFrame, batch_id: int) -> None:
@@ -190,7 +215,27 @@ def start_monthly_sales(spark: SparkSession, source: str, state_dir: str, once:
          .write.mode("overwrite").parquet(batch_folder(changes_root, batch_id)))
 
     writer = changes.writeStream.outputMode("append").foreachBatch(write_change)
-    return start(writer, f"{state_dir.rstrip('/')}/checkpoint", once, processing_time)
+    with rocksdb_state_store(spark):
+        return start(writer, f"{state_dir.rstrip('/')}/checkpoint", once, processing_time)
+
+
+@contextmanager
+def rocksdb_state_store(spark: SparkSession):
+    """Start queries with the RocksDB state store, which map state needs; restore afterwards.
+
+    A started query keeps the store it began with (it is recorded in its
+    checkpoint), so other queries of the session are not affected.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
