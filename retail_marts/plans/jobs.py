@@ -331,7 +331,7 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     """Rebuild, replace, test and export all marts; returns (mart, rows, failed_checks)."""
     return refresh.full_refresh(_models(spark, source_dir, as_of),
                                 out_dir or _exports_root(spark, source_dir, "marts"),
-                                database, location)
+                                database, location, location or _tables_root(spark, source_dir))
 
 
 def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,

@@ -35,7 +35,7 @@ KPI_NAMES = (
 
 
 def full_refresh(models: Models, out_dir: str, database: str | None = None,
-                 location: str | None = None) -> DataFrame:
+                 location: str | None = None, report_location: str | None = None) -> DataFrame:
     """Rebuild, replace, check and export the eight marts; one summary row per mart.
 
     Returns (mart, rows, failed_checks): the row count of each written table
@@ -44,7 +44,9 @@ def full_refresh(models: Models, out_dir: str, database: str | None = None,
 
     Without ``location`` each mart table is stored in its export folder
     ``out_dir/<mart>``, so one write produces both; with it, the tables live
-    under ``location`` and the export is a copy of the written tables.
+    under ``location`` and the export is a copy of the written tables. The
+    report table goes to ``report_location`` (default: ``location``, else the
+    folder next to ``out_dir``), so the export folder holds the marts only.
     """
     spark = models.spark
     sinks.publish_views(spark, models.views())
@@ -62,7 +64,9 @@ def full_refresh(models: Models, out_dir: str, database: str | None = None,
 
     relations = {name: tables[name] if name in tables else models.relation(name)
                  for name in quality.REPORT_RELATIONS}
-    report = write("quality_report", quality.quality_report(relations))
+    report_storage = report_location or location or f"{out_dir.rstrip('/')}_tables"
+    report = spark.table(sinks.write_table(quality.quality_report(relations), "quality_report",
+                                           database, report_storage))
     if location and location.rstrip("/") != out_dir.rstrip("/"):
         sinks.export_marts(spark, {name: tables[name] for name in MART_NAMES}, out_dir)
 

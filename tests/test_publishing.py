@@ -110,6 +110,7 @@ def test_full_refresh_summary_and_rerun(spark):
     for mart, rows, _ in third:
         back = spark.read.parquet(f"{shared}/{mart}")
         assert back.count() == rows and _types(back) == _declared(mart)
+    assert sorted(os.listdir(shared)) == sorted(MART_NAMES)
 
 
 def test_refresh_kpi_tables(spark):
