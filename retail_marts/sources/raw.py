@@ -9,6 +9,7 @@ instead of being silently widened or filled with nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from retail_marts.schemas import RAW_SCHEMAS, RAW_TABLES
 
@@ -23,7 +24,12 @@ def raw_table_path(location: str, name: str) -> str:
 
 def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
     """Compare the types stored in the Parquet footers with the declared schema."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    check_types(spark.read.parquet(path).schema, name, path)
+
+
+def check_types(schema: StructType, name: str, where: str) -> None:
+    """Raise unless ``schema`` has every declared column of ``name`` with its declared type."""
+    stored = {f.name: f.dataType for f in schema.fields}
     problems = []
     for field in RAW_SCHEMAS[name].fields:
         if field.name not in stored:
@@ -33,7 +39,7 @@ def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
                 f"{field.name} is stored as {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
     if problems:
-        raise RawSchemaError(f"{name} at {path}: " + "; ".join(problems))
+        raise RawSchemaError(f"{name} at {where}: " + "; ".join(problems))
 
 
 def scan_raw(spark: SparkSession, location: str, name: str, verify: bool = True) -> DataFrame:
@@ -46,6 +52,17 @@ def scan_raw(spark: SparkSession, location: str, name: str, verify: bool = True)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
+def scan_raw_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read one raw table already registered in the catalog (``table``, e.g. ``main.raw_orders``).
+
+    The catalog's column types must match the declared schema of ``name``;
+    the declared columns are returned in their declared order.
+    """
+    df = spark.table(table)
+    check_types(df.schema, name, table)
+    return df.select(*[df[f.name] for f in RAW_SCHEMAS[name].fields])
+
+
 class RawTables:
     """The five raw relations every model starts from.
 
@@ -70,6 +87,13 @@ class RawTables:
     def read(cls, spark: SparkSession, location: str) -> "RawTables":
         return cls(spark=spark, location=location)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "RawTables":
+        """The raw tables registered in the catalog under their own names."""
+        def table(name: str) -> DataFrame:
+            return scan_raw_table(spark, f"{database}.{name}" if database else name, name)
+        return cls(*(table(n) for n in RawTables.NAMES.values()), spark=spark)
+
     def _get(self, key: str) -> DataFrame:
         if self._frames[key] is None:
             if self._location is None:

@@ -12,7 +12,7 @@ import pytest
 
 from retail_marts.plans import jobs
 from retail_marts.schemas import RAW_SCHEMAS, RAW_TABLES
-from retail_marts.sources.raw import RawSchemaError, scan_raw
+from retail_marts.sources.raw import RawSchemaError, RawTables, scan_raw, scan_raw_table
 
 from conftest import assert_same_rows, data_dir, duck_for
 
@@ -68,3 +68,16 @@ def test_matching_types_pass_and_keep_sub_cent_values(spark):
     _write_items(folder, pa.array([12.345], pa.float64()))
     row = scan_raw(spark, folder, "raw_order_items").first()
     assert row.price == 12.345
+
+
+def test_catalog_tables_are_checked_and_ordered(spark):
+    location = data_dir("odd")
+    for name in RAW_TABLES:
+        df = scan_raw(spark, location, name)
+        df.select(*reversed(df.columns)).createOrReplaceTempView(f"landed_{name}")
+    raw = RawTables(*(scan_raw_table(spark, f"landed_{n}", n) for n in RAW_TABLES), spark=spark)
+    assert raw.orders.schema == RAW_SCHEMAS["raw_orders"]
+    assert raw.payments.count() == scan_raw(spark, location, "raw_payments").count()
+    spark.range(1).selectExpr("'x' AS product_id").createOrReplaceTempView("bad_products")
+    with pytest.raises(RawSchemaError, match="missing"):
+        scan_raw_table(spark, "bad_products", "raw_products")
