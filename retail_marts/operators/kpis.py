@@ -207,11 +207,12 @@ def kpi_retention(order_facts: DataFrame) -> DataFrame:
     since = F.months_between("month", "cohort_month").cast("int")
     active = tagged.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active"))
-    sizes = active.where(F.col("months_since") == 0).select(
-        F.col("cohort_month").alias("s_cohort"), F.col("active").alias("cohort_size"))
-    joined = active.join(sizes, active["cohort_month"] == sizes["s_cohort"], "inner")
-    return joined.select("cohort_month", "months_since", "active", "cohort_size",
-                         ratio(F.col("active"), F.col("cohort_size")).alias("retention"))
+    # One row per (cohort, month since): at most a few hundred rows per cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(
+        Window.partitionBy("cohort_month"))
+    sized = active.withColumn("cohort_size", size)
+    return sized.select("cohort_month", "months_since", "active", "cohort_size",
+                        ratio(F.col("active"), F.col("cohort_size")).alias("retention"))
 
 
 def kpi_rfm_by_order(order_facts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
