@@ -55,89 +55,110 @@ def scan_raw_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # cleaning, joined tables and marts
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders: default status, renamed lifecycle times, purchase year and month."""
     return _models(spark, source_dir).stg_orders
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customers with the '<city> - <state>' label."""
     return _models(spark, source_dir).stg_customers
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned item lines: money price, shipping and their total."""
     return _models(spark, source_dir).stg_order_items
 
 
 def stg_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned payments: money value, renamed type."""
     return _models(spark, source_dir).stg_payments
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned products with a default category; repeated ids stay."""
     return _models(spark, source_dir).stg_products
 
 
 def int_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide sales table: orders with all items and, independently, all payments."""
     return _models(spark, source_dir).int_sales
 
 
 def int_customers_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer view of the sales rows with the decoded state name."""
     return _models(spark, source_dir).int_customers_orders
 
 
 def int_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with customer location and calendar days to deliver."""
     return _models(spark, source_dir).int_delivery
 
 
 def mart_general(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All sixteen sales columns, one row per sales row."""
     return _models(spark, source_dir).mart_general
 
 
 def mart_ca(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue rows with their time columns (not summed)."""
     return _models(spark, source_dir).mart_ca
 
 
 def mart_10category_winners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category and item amount per sales row (not ranked)."""
     return _models(spark, source_dir).mart_10category_winners
 
 
 def mart_topcity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location and payment per customer-order row (not ranked)."""
     return _models(spark, source_dir).mart_topcity
 
 
 def mart_avgbasket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (state, city label, payment) triples."""
     return _models(spark, source_dir).mart_avgbasket
 
 
 def mart_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer, order, time and payment per customer-order row."""
     return _models(spark, source_dir).mart_customer_metrics
 
 
 def mart_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead time in days per order, from the delivery table."""
     return _models(spark, source_dir).mart_delivery_delay
 
 
 def rfm_metrics(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per customer: days since the last order, fanned-out row count, summed payments."""
     return _models(spark, source_dir, as_of).rfm_metrics
 
 
 def rfm_scores(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The metrics with exact global recency, frequency and monetary quintiles."""
     return _models(spark, source_dir, as_of).rfm_scores
 
 
 def mart_customer_rfm(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The scores with their segment label."""
     return _models(spark, source_dir, as_of).mart_customer_rfm
 
 
 # revenue rollups
 def mart_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment sum per purchase date (orders inner-joined to payments)."""
     m = _models(spark, source_dir)
     return revenue.mart_daily_revenue(m.stg_orders, m.stg_payments)
 
 
 def mart_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment sum per purchase year and month."""
     m = _models(spark, source_dir)
     return revenue.mart_monthly_revenue(m.stg_orders, m.stg_payments)
 
 
 def mart_axe1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distinct orders, item total and mean per item line, sorted by month."""
     m = _models(spark, source_dir)
     return revenue.mart_axe1(m.stg_orders, m.stg_order_items)
 
@@ -200,46 +221,57 @@ def _item_facts(m: Models) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order with its location, what it paid and how many payments."""
     return _order_facts(_models(spark, source_dir))
 
 
 def item_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines of known orders with category and purchase month."""
     return _item_facts(_models(spark, source_dir))
 
 
 def kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders, customers and average order value."""
     return kpis.kpi_overview(order_facts(spark, source_dir))
 
 
 def kpi_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and average order value per purchase month."""
     return kpis.kpi_monthly_sales(order_facts(spark, source_dir))
 
 
 def kpi_mom_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue growth against the calendar month before."""
     return kpis.kpi_mom_growth(kpi_monthly_sales(spark, source_dir))
 
 
 def kpi_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean revenue per month of the year over the mean of all months."""
     return kpis.kpi_seasonality(kpi_monthly_sales(spark, source_dir))
 
 
 def kpi_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and revenue share per customer state."""
     return kpis.kpi_revenue_by_state(order_facts(spark, source_dir))
 
 
 def kpi_top_cities(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n city labels with the highest revenue."""
     return kpis.kpi_top_cities(order_facts(spark, source_dir), n)
 
 
 def kpi_basket_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average order value per state and city."""
     return kpis.kpi_basket_by_city(order_facts(spark, source_dir))
 
 
 def kpi_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, delivered orders and mean, median and maximum days per state."""
     return kpis.kpi_delivery_by_state(_models(spark, source_dir).int_delivery)
 
 
 def kpi_underperforming_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States below the mean state's revenue with slower deliveries."""
     m = _models(spark, source_dir)
     delivery = m.int_delivery
     return kpis.kpi_underperforming_states(kpis.kpi_revenue_by_state(_order_facts(m)),
@@ -253,30 +285,37 @@ def kpi_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n categories with the highest item total."""
     return kpis.kpi_top_categories(item_facts(spark, source_dir), n)
 
 
 def kpi_price_vs_demand(spark: SparkSession, source_dir: str, band_width: float = 50) -> DataFrame:
+    """Item lines, distinct products and item total per category and price band."""
     return kpis.kpi_price_vs_demand(item_facts(spark, source_dir), band_width)
 
 
 def kpi_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines and item total per category and month."""
     return kpis.kpi_category_trend(item_facts(spark, source_dir))
 
 
 def kpi_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, value and both shares per payment type."""
     return kpis.kpi_payment_mix(_models(spark, source_dir).stg_payments)
 
 
 def kpi_basket_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean amount an order pays with each payment type."""
     return kpis.kpi_basket_by_payment_type(_models(spark, source_dir).stg_payments)
 
 
 def kpi_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers and cohort share per first-order month and months since."""
     return kpis.kpi_retention(order_facts(spark, source_dir))
 
 
 def kpi_rfm_by_order(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """RFM per customer counting orders once, score 5 best, with segments."""
     return kpis.kpi_rfm_by_order(order_facts(spark, source_dir), as_of)
 
 
@@ -390,19 +429,23 @@ def stream_quality_counts(spark: SparkSession, source_dir: str, state_dir: str |
 
 # approximate KPIs and forecast
 def approx_kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures with sketched distinct counts."""
     return approx.approx_kpi_overview(order_facts(spark, source_dir))
 
 
 def approx_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery figures per state with approximate median and 90th percentile."""
     return approx.approx_delivery_by_state(_models(spark, source_dir).int_delivery)
 
 
 def approx_rfm_scores(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                       sample_size: int = 200_000) -> DataFrame:
+    """RFM quintile scores from sampled edge keys (exact below the sample size)."""
     return approx.approx_rfm_scores(_models(spark, source_dir, as_of).rfm_metrics, sample_size)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k products with the most item lines, from bounded-error summaries."""
     return approx.approx_top_products(item_facts(spark, source_dir), k)
 
 
