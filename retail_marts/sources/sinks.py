@@ -85,17 +85,25 @@ def materialize_marts(spark: SparkSession, marts: dict[str, DataFrame],
     return materialize(spark, marts, "mart", database, location)
 
 
+def write_parquet(df: DataFrame, path: str) -> str:
+    """Replace the folder ``path`` with ``df`` as Snappy Parquet."""
+    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    return path
+
+
 def export_parquet(spark: SparkSession, relations: dict[str, DataFrame], out_dir: str,
-                   label: str) -> DataFrame:
+                   label: str, parallel: int = 4) -> DataFrame:
     """Write each relation as Snappy Parquet to ``out_dir/<name>``, replacing the folder.
 
-    Returns (label, path, rows) with rows counted from the files read back.
+    Up to ``parallel`` relations are written at a time. Returns (label, path,
+    rows) with rows counted from the files read back.
     """
-    counts = []
-    for name, df in relations.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-        counts.append(_count_row(spark.read.parquet(path), **{label: name, "path": path}))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_parquet, df, f"{out_dir.rstrip('/')}/{name}")
+                   for name, df in relations.items()}
+        paths = {name: future.result() for name, future in futures.items()}
+    counts = [_count_row(spark.read.parquet(path), **{label: name, "path": path})
+              for name, path in paths.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
