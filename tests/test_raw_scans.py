@@ -27,6 +27,7 @@ def test_scan_returns_every_stored_row(spark, name):
 
 
 def _write_items(folder: str, price: pa.Array) -> None:
+    # A one-line item table made up for the test, with a chosen type for price.
     table = pa.table({
         "order_id": pa.array(["o1"]), "product_id": pa.array(["p1"]),
         "seller_id": pa.array(["s1"]), "price": price,
@@ -50,6 +51,7 @@ def test_missing_column_fails(spark):
 
 
 def test_zoned_timestamps_are_refused(spark):
+    # A one-order table made up for the test, stored with a zoned purchase time.
     folder = tempfile.mkdtemp(prefix="zoned-")
     zoned = pa.array([dt.datetime(2022, 1, 1, 12)], pa.timestamp("us", tz="UTC"))
     plain = pa.array([None], pa.timestamp("us"))
