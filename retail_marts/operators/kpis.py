@@ -268,6 +268,23 @@ def kpi_delivery_lateness(raw_orders: DataFrame, customers: DataFrame) -> DataFr
         F.avg(F.when(late, days_late)).cast("double").alias("mean_days_late"))
 
 
+def kpi_freight_share(item_facts: DataFrame, order_facts: DataFrame) -> DataFrame:
+    """Shipping charges against the item total per customer state and product category.
+
+    Lines of known orders (``item_facts``) take the state of their order
+    (``order_facts``, one row per order, so the join cannot fan out).
+    """
+    states = order_facts.select(F.col("order_id").alias("s_order_id"), "etat")
+    located = item_facts.join(states, item_facts["order_id"] == states["s_order_id"], "inner")
+    shipping = F.sum("shipping_charges")
+    total = F.sum("total_item_amount")
+    return located.groupBy("etat", "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        shipping.cast(SUM_OF_MONEY).alias("shipping"),
+        total.cast(SUM_OF_MONEY).alias("item_total"),
+        ratio(shipping, total).alias("freight_share"))
+
+
 def kpi_segment_summary(rfm: DataFrame) -> DataFrame:
     """Customers, customer share, monetary total and mean recency per segment."""
     grouped = rfm.groupBy("segment").agg(
@@ -449,3 +466,12 @@ SELECT etat, COUNT(delivered_at) AS delivered,
        AVG(CASE WHEN delivered_at IS NOT NULL AND days_late > 0 THEN days_late END)
          AS mean_days_late
 FROM j GROUP BY etat"""
+
+KPI_FREIGHT_SHARE_SQL = f"""
+WITH i AS ({ITEM_FACTS_SQL}), o AS ({ORDER_FACTS_SQL})
+SELECT o.etat, i.category, COUNT(*) AS lines,
+       CAST(SUM(i.shipping_charges) AS DECIMAL(38,2)) AS shipping,
+       CAST(SUM(i.total_item_amount) AS DECIMAL(38,2)) AS item_total,
+       {_ratio_sql("SUM(i.shipping_charges)", "SUM(i.total_item_amount)")} AS freight_share
+FROM i JOIN o ON o.order_id = i.order_id
+GROUP BY o.etat, i.category"""

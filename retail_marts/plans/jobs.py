@@ -284,6 +284,12 @@ def kpi_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.kpi_delivery_lateness(m.raw.orders, m.stg_customers)
 
 
+def kpi_freight_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping charges against the item total per customer state and product category."""
+    m = _models(spark, source_dir)
+    return kpis.kpi_freight_share(_item_facts(m), _order_facts(m))
+
+
 def kpi_top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The n categories with the highest item total."""
     return kpis.kpi_top_categories(item_facts(spark, source_dir), n)

@@ -144,6 +144,9 @@ OUTPUT_DDL: dict[str, str] = {
     "kpi_rfm_by_order": _RFM + ", segment string",
     "kpi_delivery_lateness": (
         "etat string, delivered bigint, late bigint, late_share double, mean_days_late double"),
+    "kpi_freight_share": (
+        "etat string, category string, lines bigint, shipping decimal(38,2), "
+        "item_total decimal(38,2), freight_share double"),
     "kpi_segment_summary": (
         "segment string, customers bigint, customer_share double, monetary decimal(38,2), "
         "mean_recency double"),

@@ -25,6 +25,7 @@ CASES = {
     "kpi_delivery_by_state": kpis.KPI_DELIVERY_BY_STATE_SQL,
     "kpi_underperforming_states": kpis.KPI_UNDERPERFORMING_STATES_SQL,
     "kpi_delivery_lateness": kpis.KPI_DELIVERY_LATENESS_SQL,
+    "kpi_freight_share": kpis.KPI_FREIGHT_SHARE_SQL,
     "kpi_top_categories": kpis.KPI_TOP_CATEGORIES_SQL,
     "kpi_price_vs_demand": kpis.KPI_PRICE_VS_DEMAND_SQL,
     "kpi_category_trend": kpis.KPI_CATEGORY_TREND_SQL,
