@@ -16,7 +16,7 @@ import pytest
 from retail_marts.operators import quality
 from retail_marts.plans import jobs
 from retail_marts.schemas import RAW_TABLES
-from retail_marts.streaming import rollups
+from retail_marts.streaming import ingest, rollups
 
 from conftest import assert_same_rows, data_dir
 
@@ -118,3 +118,25 @@ def test_quality_counts_match_batch_report(spark, arriving):
     assert result.count() == 20
     assert_same_rows(result, _rows(expected))
 
+
+
+def test_ingest_stopped_part_way_resumes_exactly_once(spark, arriving):
+    target, wave = arriving
+    state = tempfile.mkdtemp(prefix="ingest-stop-")
+    wave(True)
+    wave(False)
+    queries = ingest.start_ingest(spark, target, f"{state}/landing", f"{state}/checkpoints",
+                                  once=False, max_files_per_trigger=1,
+                                  processing_time="1 second")
+    deadline = time.time() + 60
+    while any(q.lastProgress is None for q in queries) and time.time() < deadline:
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    counts = {r.table_name: r.rows for r in ingest.ingest_raw(
+        spark, target, f"{state}/landing", f"{state}/checkpoints").collect()}
+    for name in RAW_TABLES:
+        raw = getattr(jobs, f"scan_{name}")(spark, data_dir("odd"))
+        assert counts[name] == raw.count()
+        landed = spark.read.parquet(f"{state}/landing/{name}")
+        assert landed.exceptAll(raw).count() == 0 and raw.exceptAll(landed).count() == 0
