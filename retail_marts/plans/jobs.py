@@ -193,9 +193,9 @@ def check_expression(spark: SparkSession, source_dir: str, relation: str = "stg_
 def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """The default suite of 66 data tests over the models, with failure counts.
 
-    The wide sales and delivery tables are written once to the checkpoint
-    folder and the marts the tests read are served from those copies; the
-    report (66 rows) is computed, then the copies are removed.
+    The wide sales table is written once to the checkpoint folder and the
+    marts the tests read are served from that copy; the report (66 rows) is
+    computed, then the copy is removed.
     """
     models = _models(spark, source_dir, as_of).stage()
     relations = {name: models.relation(name) for name in quality.REPORT_RELATIONS}

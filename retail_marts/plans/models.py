@@ -2,10 +2,10 @@
 
 Relations are built lazily and at most once per ``Models`` object, so a job
 that needs several of them composes one plan per output without rebuilding
-the Python side. ``stage`` writes the wide sales table and the delivery table
-once (into the checkpoint folder, or wherever the caller says) and serves the
-downstream relations from the written copies: a full build then runs the four
-big joins once instead of once per mart and per data test.
+the Python side. ``stage`` writes the wide sales table (and optionally the
+delivery table) once (into the checkpoint folder, or wherever the caller says) and serves the
+downstream relations from the written copies: a build then runs the four big
+joins once instead of once per mart and per data test.
 """
 
 from __future__ import annotations
@@ -145,16 +145,21 @@ class Models:
         self.__dict__.pop("rfm_scores", None)
         return self
 
-    def stage(self, location: str | None = None) -> "Models":
-        """Write the sales and delivery tables once and read downstream relations from them.
+    def stage(self, location: str | None = None,
+              names: tuple[str, ...] = ("int_sales",)) -> "Models":
+        """Write the named joined tables once and read downstream relations from them.
 
-        Without ``location`` the copies go to a new folder in the checkpoint
-        folder, which ``release`` removes once the caller no longer reads them.
+        By default only the wide sales table is staged: seven relations derive
+        from it, while the delivery table is a single cheap join. Without
+        ``location`` the copies go to a new folder in the checkpoint folder,
+        which ``release`` removes once the caller no longer reads them.
         """
         if location is None:
             location = f"{checkpoint_dir(self.spark).rstrip('/')}/models-{uuid.uuid4().hex}"
             self._stage_root = location
-        for name, df in (("int_sales", self._int_sales), ("int_delivery", self._int_delivery)):
+        sources = {"int_sales": self._int_sales, "int_delivery": self._int_delivery}
+        for name in names:
+            df = sources[name]
             if name not in self._staged:
                 path = f"{location}/{name}"
                 df.write.mode("overwrite").parquet(path)
