@@ -3,9 +3,9 @@
 Relations are built lazily and at most once per ``Models`` object, so a job
 that needs several of them composes one plan per output without rebuilding
 the Python side. ``stage`` writes the wide sales table (and optionally the
-delivery table) once (into the checkpoint folder, or wherever the caller says) and serves the
-downstream relations from the written copies: a build then runs the four big
-joins once instead of once per mart and per data test.
+delivery table) once, into the checkpoint folder or wherever the caller says,
+and serves the downstream relations from the written copies: a build then runs
+the four big joins once instead of once per mart and per data test.
 """
 
 from __future__ import annotations
