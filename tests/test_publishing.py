@@ -39,6 +39,21 @@ def test_publish_views_registers_eight_views(spark):
     assert {t.name for t in spark.catalog.listTables() if t.isTemporary} >= set(VIEW_NAMES)
 
 
+def _files_under(folder):
+    found = set()
+    for root, _dirs, files in os.walk(folder):
+        found.update(os.path.join(root, f) for f in files)
+    return found
+
+
+def test_publish_views_writes_nothing(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = _files_under(warehouse) | _files_under(checkpoints)
+    jobs.publish_views(spark, data_dir("odd")).collect()
+    assert (_files_under(warehouse) | _files_under(checkpoints)) == before
+
+
 def test_materialize_marts_replaces_tables(spark):
     location = data_dir("odd")
     out = tempfile.mkdtemp(prefix="tables-")
