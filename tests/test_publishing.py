@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from retail_marts.operators import quality
 from retail_marts.operators.marts import MART_GENERAL_SQL, MART_NAMES
@@ -14,6 +15,7 @@ from retail_marts.plans import jobs
 from retail_marts.plans.models import VIEW_NAMES, Models
 from retail_marts.plans.refresh import KPI_NAMES
 from retail_marts.schemas import output_schema
+from retail_marts.sources import sinks
 
 from conftest import data_dir, duck_for
 
@@ -142,3 +144,26 @@ def test_refresh_kpi_tables(spark):
     second = {r.kpi: r.rows for r in jobs.refresh_kpi_tables(
         spark, location, as_of=AS_OF, out_dir=out, location=tables).collect()}
     assert first == second
+
+
+def test_full_refresh_stopped_part_way_then_rerun(spark, monkeypatch):
+    location = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="refresh-stop-")
+    clean = sorted(tuple(r) for r in jobs.full_refresh(
+        spark, location, as_of=AS_OF, out_dir=tempfile.mkdtemp(prefix="refresh-clean-")).collect())
+    real_write = sinks.write_table
+
+    def failing_write(df, name, *args, **kwargs):
+        if name == "mart_topcity":
+            raise RuntimeError("stopped part way")
+        return real_write(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_table", failing_write)
+    with pytest.raises(RuntimeError, match="stopped part way"):
+        jobs.full_refresh(spark, location, as_of=AS_OF, out_dir=out)
+    monkeypatch.setattr(sinks, "write_table", real_write)
+    again = sorted(tuple(r) for r in jobs.full_refresh(
+        spark, location, as_of=AS_OF, out_dir=out).collect())
+    assert again == clean
+    for mart, rows, _ in again:
+        assert spark.read.parquet(f"{out}/{mart}").count() == rows
