@@ -67,7 +67,8 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
     """Products with a default category; repeated ids stay."""
     return raw_products.select(
         F.col("product_id").cast("string").alias("product_id"),
-        F.coalesce(F.col("product_category_name").cast("string"), F.lit("unknown")).alias("category"),
+        F.coalesce(F.col("product_category_name").cast("string"), F.lit("unknown"))
+        .alias("category"),
     )
 
 
