@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.llm.common import new_folder, table
+from retail_marts.llm.decontamination import leaked_items
 from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.mixing import mix_sources
+from retail_marts.llm.near_duplicates import near_duplicates
 from retail_marts.llm.token_counts import token_counts
 from retail_marts.llm.token_files import ids_crc32, read_token_files, write_token_files
 from retail_marts.llm.toxicity import fit_toxicity, toxicity_scorer
@@ -74,3 +76,13 @@ def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document and whether it is over the context length."""
     return token_counts(table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
                         CONTEXT_TOKENS)
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document its class of near copies and the number of texts it is similar to."""
+    return near_duplicates(table(spark, source_dir, "documents")).drop("text_key")
+
+
+def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, with their edit distance in words."""
+    return leaked_items(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
