@@ -22,6 +22,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -164,6 +165,17 @@ class ItemIndex:
         return [sorted(r, key=lambda m: m["item_id"]) for r in result]
 
 
+def _finder(index: Broadcast) -> Callable[[Column], Column]:
+    @F.arrow_udf(MATCHES)
+    def find(texts: pa.Array) -> pa.Array:
+        texts = pc.fill_null(texts, "")
+        rows = [m for start, n in slices_by_bytes(texts, SLICE_BYTES)
+                for m in index.value.find(texts.slice(start, n))]
+        return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
+
+    return find
+
+
 def item_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
     """A column function: the benchmark items in a text, as an array of (item_id, distance).
 
@@ -180,14 +192,7 @@ def item_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
         shared = spark.sparkContext.broadcast(ItemIndex.build([r.item_id for r in own], [r.text for r in own]))
 
-        @F.arrow_udf(MATCHES)
-        def find(texts: pa.Array, shared=shared) -> pa.Array:
-            texts = pc.fill_null(texts, "")
-            rows = [m for start, n in slices_by_bytes(texts, SLICE_BYTES)
-                    for m in shared.value.find(texts.slice(start, n))]
-            return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
-
-        finders.append(find)
+        finders.append(_finder(shared))
     return lambda text: F.concat(*[f(text) for f in finders])
 
 
