@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from retail_marts.session import checkpoint_dir
 
+BATCH_BYTES = 4 << 20
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the text tables, stored as ``<folder>/<name>.parquet``."""
+    """One of the text tables, stored as ``<folder>/<name>.parquet``.
+
+    Texts are long, so Arrow batches to Python workers are limited by bytes in this session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from retail_marts.llm.common import new_folder, table
 from retail_marts.llm.decontamination import leaked_items
 from retail_marts.llm.exact_dedup import exact_duplicates
+from retail_marts.llm.line_dedup import remove_repeated_lines
 from retail_marts.llm.mixing import mix_sources
 from retail_marts.llm.near_duplicates import near_duplicates
+from retail_marts.llm.quality import fit_quality, quality_scorer
 from retail_marts.llm.token_counts import token_counts
 from retail_marts.llm.token_files import ids_crc32, read_token_files, write_token_files
 from retail_marts.llm.toxicity import fit_toxicity, toxicity_scorer
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 SOURCE_WEIGHTS = [3, 1, 2]
 MIX_SHARE = 1.5
 MOST_COPIES = 2
@@ -86,3 +89,17 @@ def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, with their edit distance in words."""
     return leaked_items(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; one fifth of the ids is held out of training."""
+    docs = table(spark, source_dir, "documents")
+    labels = table(spark, source_dir, "labels").where(fold(5) != 0)
+    score = quality_scorer(docs, fit_quality(docs, labels))
+    return (docs.select("doc_id", (fold(5) == 0).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int")))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the passages that occurred in earlier ones."""
+    return remove_repeated_lines(table(spark, source_dir, "documents"))
