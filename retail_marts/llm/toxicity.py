@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from retail_marts.llm.common import whole_text
+from retail_marts.llm.common import stored, whole_text
 
 BITS = 18
 ORDER = 5
@@ -56,15 +56,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -40, 40))))
 
 
-def log_count_ratios(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Smoothed log ratio of each n-gram's share of toxic and of clean texts.
+def log_count_ratios(clean: np.ndarray, bad: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """Smoothed log ratio of each n-gram's share of toxic and of clean texts, from its counts in both.
 
     N-grams in fewer than three texts, or whose two shares differ by less than ``SIGNIFICANT``
     standard errors, get 0: with few labelled texts most differences are chance.
     """
-    sizes = [int(np.sum(toxic == c)) for c in (0, 1)]
-    clean, bad = (np.bincount(np.concatenate([f for f, t in zip(features, toxic) if t == c]),
-                              minlength=1 << BITS) for c in (0, 1))
     share = (clean + bad) / sum(sizes)
     error = np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) + 1e-9
     ratios = np.log((bad + 1) / (sizes[1] + 2)) - np.log((clean + 1) / (sizes[0] + 2))
@@ -72,24 +69,18 @@ def log_count_ratios(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarra
     return np.where((clean + bad >= 3) & (difference >= SIGNIFICANT * error), ratios, 0.0)
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: float = 0.02,
-        penalty: float = 1e-5) -> ToxicityModel:
+def fit(toxic: np.ndarray, row: np.ndarray, column: np.ndarray, ratios: np.ndarray, steps: int = 150,
+        rate: float = 0.02, penalty: float = 1e-5) -> ToxicityModel:
     """Logistic regression on the scaled features, both classes weighing the same (Adam steps).
 
-    With one class only, or none, every text gets that class's share, or 0.
+    ``toxic`` has a label per text; text ``row[i]`` has the n-gram ``column[i]``.
     """
-    if len(set(toxic.tolist())) < 2:
-        return ToxicityModel(np.zeros(1 << BITS), 40.0 if toxic.sum() else -40.0)
-    ratios = log_count_ratios(features, toxic)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = np.concatenate(features)
-    row, column = row[ratios[column] != 0], column[ratios[column] != 0]
     value = ratios[column]
     share = np.where(toxic == 1, 0.5 / np.sum(toxic == 1), 0.5 / np.sum(toxic == 0))
     w = np.zeros((1 << BITS) + 1)  # the bias comes last
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for _ in range(steps):
-        margin = np.bincount(row, w[column] * value, len(features)) + w[-1]
+        margin = np.bincount(row, w[column] * value, len(toxic)) + w[-1]
         error = (1 / (1 + np.exp(-np.clip(margin, -40, 40))) - toxic) * share
         slope = np.append(np.bincount(column, error[row] * value, 1 << BITS) + penalty * w[:-1],
                           error.sum())
@@ -115,14 +106,27 @@ def labelled_sample(labels: DataFrame, label: str, rows_per_class: dict[int, int
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 3000,
                  max_clean: int = 6000) -> ToxicityModel:
-    """Train on a bounded sample of the documents that ``labels`` (doc_id, toxic) marks."""
-    sample = labelled_sample(labels, "toxic", {1: max_toxic, 0: max_clean})
-    rows = (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-            .select("label", _features("text").alias("features")).toArrow())
-    lists = rows["features"].combine_chunks()
-    flat = lists.flatten().to_numpy()
-    features = np.split(flat, np.cumsum(lists.value_lengths().to_numpy())[:-1]) if len(rows) else []
-    return fit(features, rows["label"].to_numpy().astype(int))
+    """Train on a bounded sample of the documents that ``labels`` (doc_id, toxic) marks.
+
+    N-grams are counted by Spark; only the counts, and which text has which of the significant
+    n-grams, come to the driver. With labels of one class only, every text gets that class.
+    """
+    labelled = labelled_sample(labels, "toxic", {1: max_toxic, 0: max_clean})
+    sample = stored(docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(labelled), "doc_id")
+                    .select(F.monotonically_increasing_id().alias("row"), "label", _features("text").alias("features")))
+    texts = sample.select("row", "label").orderBy("row").toArrow()
+    toxic, rows = texts["label"].to_numpy().astype(int), texts["row"].to_numpy()
+    if len(set(toxic.tolist())) < 2:
+        return ToxicityModel(np.zeros(1 << BITS), 40.0 if toxic.sum() else -40.0)
+    ngrams = sample.select("row", "label", F.explode("features").alias("ngram"))
+    counted = ngrams.groupBy("ngram").agg(F.sum("label").alias("bad"), F.count(F.lit(1)).alias("both")).toArrow()
+    bad, both = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    bad[counted["ngram"].to_numpy()], both[counted["ngram"].to_numpy()] = counted["bad"], counted["both"]
+    ratios = log_count_ratios(both - bad, bad, (int(np.sum(toxic == 0)), int(np.sum(toxic == 1))))
+    telling = docs.sparkSession.createDataFrame(
+        pa.table({"ngram": pa.array(np.flatnonzero(ratios), pa.int32())}))
+    held = ngrams.join(F.broadcast(telling), "ngram").select("row", "ngram").toArrow()
+    return fit(toxic, np.searchsorted(rows, held["row"].to_numpy()), held["ngram"].to_numpy(), ratios)
 
 
 def toxicity_scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[Column], Column]:
