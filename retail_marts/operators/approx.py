@@ -5,31 +5,17 @@
   counts, which need a shuffle of every customer id.
 * ``approx_delivery_by_state``: Greenwald-Khanna percentiles per state with
   rank error 1/accuracy, merged map-side like any partial aggregate.
-* ``approx_rfm_scores``: quintile edges from a sample of bounded size. Each
-  row is scored by comparing its sort key with four edge keys, so there is no
-  global sort; below the sample size the sample is the whole table and the
-  scores are exact.
-* ``approx_top_products``: Misra-Gries summaries. Each partition keeps at most
-  ``counters`` product counts (exact counts minus its (counters+1)-th largest),
-  the summaries are merged by key and reduced the same way, and every
-  estimate undercounts by at most L/(counters+1) lines. The shuffle carries
-  ``counters`` rows per partition whatever the number of products.
+
+``top_products`` is exact, because counting per task first already keeps its shuffle small.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterator
-from functools import reduce
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.money import SUM_OF_MONEY
 from retail_marts.operators.kpis import ratio
-from retail_marts.schemas import columns
-from retail_marts.session import checkpoint_dir
 
 
 def approx_kpi_overview(order_facts: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -65,110 +51,13 @@ def approx_delivery_by_state(delivery: DataFrame, accuracy: int = 10000) -> Data
                     F.col("q")[1].cast("double").alias("p90_days")))
 
 
-def _sort_key(metric: str, descending: bool) -> Column:
-    """A struct whose ascending order is the score order: best first, nulls last, ties by id."""
-    value = F.col(metric)
-    return F.struct(value.isNull().alias("a"), (-value if descending else value).alias("b"),
-                    F.col("customer_id").isNull().alias("c"), F.col("customer_id").alias("d"))
-
-
-def _bucket_ends(n: int, k: int) -> list[int]:
-    """Last position of each of the first k-1 NTILE buckets over n rows."""
-    q, m = divmod(n, k)
-    ends, total = [], 0
-    for j in range(1, min(k, n)):
-        total += q + 1 if j <= m else q
-        ends.append(total)
-    return ends
-
-
-def approx_ntile(df: DataFrame, key: Column, k: int, name: str, n: int,
-                 sample_size: int = 200_000, seed: int = 17) -> DataFrame:
-    """NTILE(k) over ``key`` with each row's position estimated from a bounded sample."""
-    if n <= 0:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    ends = _bucket_ends(n, k)
-    fraction = min(1.0, sample_size / n)
-    sample = df.select(key.alias("k"))
-    if fraction < 1.0:
-        sample = sample.sample(False, fraction, seed)
-    ranked = sample.select("k", F.row_number().over(Window.orderBy("k")).alias("rn"),
-                           F.count(F.lit(1)).over(Window.partitionBy()).alias("s"))
-    if fraction >= 1.0:
-        wanted = F.col("rn").isin(*ends)
-    else:
-        targets = [e / n for e in ends]
-        wanted = reduce(operator.or_, [
-            F.col("rn") == F.greatest(F.lit(1), F.round(F.col("s") * t)) for t in targets])
-    edges = sorted(tuple(r.k) for r in ranked.where(wanted).select("k").collect())
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    bucket = F.lit(1)
-    for edge in edges:
-        literal = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                             for v, f in zip(edge, key_type.fields)])
-        bucket = bucket + F.when(key > literal, 1).otherwise(0)
-    return df.withColumn(name, bucket.cast("bigint"))
-
-
-def approx_rfm_scores(metrics: DataFrame, sample_size: int = 200_000, buckets: int = 5,
-                      seed: int = 17) -> DataFrame:
-    """RFM quintile scores with positions estimated to within about 1% of the row count.
-
-    The metrics (one row per customer) are checkpointed first, so the sales
-    aggregation behind them runs once for the count, the samples and the scores.
-    """
-    checkpoint_dir(metrics.sparkSession)
-    scored = metrics.checkpoint(eager=True)
-    n = scored.count()
-    for name, metric, descending in (("r_score", "recency", False),
-                                     ("f_score", "frequency", True),
-                                     ("m_score", "monetary", True)):
-        scored = approx_ntile(scored, _sort_key(metric, descending), buckets, name, n,
-                              sample_size, seed)
-    return scored.select("customer_id", "recency", "frequency", "monetary",
-                         "r_score", "f_score", "m_score")
-
-
-SUMMARY = columns("product_id string, category string, lines bigint")
-
-
-def _partition_summary(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            part = pdf.groupby(["product_id", "category"], dropna=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        if counts is not None:
-            counts = _reduce(counts, counters)
-            yield counts.rename("lines").reset_index().astype({"lines": "int64"})
-    return summarize
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` entries: subtract the (counters+1)-th largest count."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def approx_top_products(item_facts: DataFrame, k: int = 20, counters: int = 2000) -> DataFrame:
-    """The k products with the most item lines, counted with bounded-error summaries.
+def top_products(item_facts: DataFrame, k: int = 20) -> DataFrame:
+    """The k products with the most item lines, ties by product id.
 
-    Each estimate undercounts by at most L/(counters+1) lines, L being all
-    lines with a product id (0.05% of L with the default 2000 counters).
+    Each task counts its lines first, so the shuffle has one row per product and task, and the k
+    winners are picked without a global sort. Counts are exact at that price.
     """
-    lines = item_facts.where(F.col("product_id").isNotNull()).select("product_id", "category")
-    summaries = lines.mapInPandas(_partition_summary(counters), SUMMARY)
-    merged = summaries.groupBy("product_id", "category").agg(F.sum("lines").alias("lines"))
-    edge = (merged.orderBy(F.col("lines").desc(), F.col("product_id")).limit(counters + 1)
-            .agg(F.min("lines").alias("cut"), F.count(F.lit(1)).alias("kept")).first())
-    cut = edge.cut if edge is not None and edge.kept > counters else 0
-    return (merged.select("product_id", "category", (F.col("lines") - F.lit(cut)).alias("lines"))
-            .where(F.col("lines") > 0)
-            .orderBy(F.col("lines").desc(), F.col("product_id"))
-            .limit(k)
-            .select("product_id", "category", F.col("lines").cast("double").alias("lines")))
+    return (item_facts.where(F.col("product_id").isNotNull()).groupBy("product_id", "category")
+            .agg(F.count(F.lit(1)).cast("double").alias("lines"))
+            .orderBy(F.col("lines").desc(), "product_id").limit(k)
+            .select("product_id", "category", "lines"))

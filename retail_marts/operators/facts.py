@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_marts.operators.hotkeys import left_join_hot
 from retail_marts.functions.money import sum_money
 from retail_marts.operators.cleaning import (
     STG_CUSTOMERS_SQL,
@@ -70,7 +71,8 @@ def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame) ->
     # Both sides are already hash-partitioned on the order id by their aggregations.
     with_paid = latest.join(paid, latest["order_id"] == paid["p_order_id"], "left")
     cust = one_customer_row(customers)
-    joined = with_paid.join(cust, with_paid["customer_id"] == cust["c_customer_id"], "left")
+    joined = left_join_hot(with_paid, cust.withColumnRenamed("c_customer_id", "customer_id"),
+                           ["customer_id"], orders)
     return joined.select(
         "order_id", "customer_id", "order_status", "ordered_at", "delivered_at", "month",
         "city", "etat", "city_etat", "paid",
@@ -89,7 +91,8 @@ def item_facts(orders: DataFrame, items: DataFrame, products: DataFrame) -> Data
                                          "month")
     lines = items.join(known, items["order_id"] == known["o_order_id"], "inner")
     cats = smallest_category(products)
-    joined = lines.join(cats, lines["product_id"] == cats["p_product_id"], "left")
+    joined = left_join_hot(lines, cats.withColumnRenamed("p_product_id", "product_id"),
+                           ["product_id"], items)
     return joined.select(
         "order_id", "product_id",
         F.coalesce(F.col("p_category"), F.lit("unknown")).alias("category"),

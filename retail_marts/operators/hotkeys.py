@@ -24,13 +24,15 @@ def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
             .where(F.col("__rows") * HOT_SHARE > total).select(*on))
 
 
-def left_join_hot(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+def left_join_hot(rows: DataFrame, lookup: DataFrame, on: list[str],
+                  counted: DataFrame | None = None) -> DataFrame:
     """``rows`` left-joined to ``lookup`` (unique on ``on``) without gathering a hot key.
 
-    Rows with a null key match nothing and skip the shuffle too. ``rows`` is read three times
-    (count, hot keys, join), so pass a stored frame or a plain scan, not a costly plan.
+    Rows with a null key match nothing and skip the shuffle too. ``rows`` is read several
+    times, so it should be stored or end in a shuffle that Spark can reuse. ``counted`` can name a
+    cheaper frame with the same keys to find the hot ones in.
     """
-    hot = F.broadcast(hot_keys(rows, on))
+    hot = F.broadcast(hot_keys(rows if counted is None else counted, on))
     no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
     spread = rows.where(~no_key).join(hot, on, "left_semi").unionByName(rows.where(no_key))
     cold = rows.where(~no_key).join(hot, on, "left_anti")

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.operators.hotkeys import left_join_hot
 from retail_marts.functions.money import SUM_OF_MONEY, sum_money
 from retail_marts.operators.cleaning import STG_CUSTOMERS_SQL, STG_PAYMENTS_SQL
 from retail_marts.operators.facts import ITEM_FACTS_SQL, ORDER_FACTS_SQL, one_customer_row
@@ -256,7 +257,8 @@ def kpi_delivery_lateness(raw_orders: DataFrame, customers: DataFrame) -> DataFr
               .agg(F.max(record).alias("r"))
               .select("order_id", "r.customer_id", "r.delivered_at", "r.promised"))
     cust = one_customer_row(customers)
-    located = latest.join(cust, latest["customer_id"] == cust["c_customer_id"], "left")
+    located = left_join_hot(latest, cust.withColumnRenamed("c_customer_id", "customer_id"),
+                            ["customer_id"], raw_orders)
     days_late = F.datediff(F.to_date("delivered_at"), F.col("promised"))
     late = F.col("delivered_at").isNotNull() & (days_late > 0)
     delivered = F.count("delivered_at")

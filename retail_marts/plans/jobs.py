@@ -200,8 +200,10 @@ def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) ->
     models = _models(spark, source_dir, as_of).stage()
     relations = {name: models.relation(name) for name in quality.REPORT_RELATIONS}
     report = quality.quality_report(relations)
-    rows = report.collect()  # 66 rows, one per test
-    models.release()
+    try:
+        rows = report.collect()  # 66 rows, one per test
+    finally:
+        models.release()
     return spark.createDataFrame(rows, report.schema)
 
 
@@ -355,20 +357,22 @@ def materialize_marts(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                       database: str | None = None, location: str | None = None) -> DataFrame:
     """Replace the eight mart tables; returns (mart, rows) read back."""
     models = _models(spark, source_dir, as_of).stage()
-    summary = sinks.materialize_marts(spark, models.marts(), database,
-                                      location or _tables_root(spark, source_dir))
-    models.release()
-    return summary
+    try:
+        return sinks.materialize_marts(spark, models.marts(), database,
+                                       location or _tables_root(spark, source_dir))
+    finally:
+        models.release()
 
 
 def export_marts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                  as_of: AsOf = None) -> DataFrame:
     """Write the eight marts as Snappy Parquet under ``out_dir``; returns (mart, path, rows)."""
     models = _models(spark, source_dir, as_of).stage()
-    summary = sinks.export_marts(spark, models.marts(),
-                                 out_dir or _exports_root(spark, source_dir, "marts"))
-    models.release()
-    return summary
+    try:
+        return sinks.export_marts(spark, models.marts(),
+                                  out_dir or _exports_root(spark, source_dir, "marts"))
+    finally:
+        models.release()
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
@@ -376,8 +380,8 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                  location: str | None = None) -> DataFrame:
     """Rebuild, replace, test and export all marts; returns (mart, rows, failed_checks)."""
     return refresh.full_refresh(_models(spark, source_dir, as_of),
-                                out_dir or _exports_root(spark, source_dir, "marts"),
-                                database, location, location or _tables_root(spark, source_dir))
+                                out_dir or _exports_root(spark, source_dir, "full_refresh"),
+                                database, location or _tables_root(spark, source_dir))
 
 
 def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,
@@ -386,7 +390,7 @@ def refresh_kpi_tables(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     """Rebuild, replace and export the seventeen KPI tables; returns (kpi, rows)."""
     return refresh.refresh_kpi_tables(_models(spark, source_dir, as_of),
                                       out_dir or _exports_root(spark, source_dir, "kpis"),
-                                      database, location)
+                                      database, location or _tables_root(spark, source_dir))
 
 
 # streams
@@ -444,15 +448,9 @@ def approx_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_delivery_by_state(_models(spark, source_dir).int_delivery)
 
 
-def approx_rfm_scores(spark: SparkSession, source_dir: str, as_of: AsOf = None,
-                      sample_size: int = 200_000) -> DataFrame:
-    """RFM quintile scores from sampled edge keys (exact below the sample size)."""
-    return approx.approx_rfm_scores(_models(spark, source_dir, as_of).rfm_metrics, sample_size)
-
-
-def approx_top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    """The k products with the most item lines, from bounded-error summaries."""
-    return approx.approx_top_products(item_facts(spark, source_dir), k)
+def top_products(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k products with the most item lines."""
+    return approx.top_products(item_facts(spark, source_dir), k)
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6) -> DataFrame:

@@ -35,48 +35,40 @@ KPI_NAMES = (
 
 
 def full_refresh(models: Models, out_dir: str, database: str | None = None,
-                 location: str | None = None, report_location: str | None = None) -> DataFrame:
+                 location: str | None = None) -> DataFrame:
     """Rebuild, replace, check and export the eight marts; one summary row per mart.
 
     Returns (mart, rows, failed_checks): the row count of each written table
     and the number of its data tests with failures. Failing tests never stop
     the build; the whole report is also kept as the table ``quality_report``.
 
-    Without ``location`` each mart table is stored in its export folder
-    ``out_dir/<mart>``, so one write produces both; with it, the tables live
-    under ``location`` and the export is a copy of the written tables. The
-    report table goes to ``report_location`` (default: ``location``, else the
-    folder next to ``out_dir``), so the export folder holds the marts only.
+    Tables live under ``location`` (default: the warehouse) and the export is a
+    copy of them, so writing to the export folder never changes a table.
     """
     spark = models.spark
     sinks.publish_views(spark, models.views())
-    storage = location or out_dir
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        return spark.table(sinks.write_table(df, name, database, storage))
+        return spark.read.parquet(sinks.write_table(df, name, database, location).path)
 
     models.use("int_sales", write("mart_general", models.mart_general))
     models.use("int_delivery", write("mart_delivery_delay", models.mart_delivery_delay))
     tables = {"mart_general": models.int_sales, "mart_delivery_delay": models.int_delivery}
     rest = {name: models.relation(name) for name in MART_NAMES if name not in tables}
-    for name, qualified in sinks.write_tables(rest, database, storage).items():
-        tables[name] = spark.table(qualified)
+    for name, written in sinks.write_tables(rest, database, location).items():
+        tables[name] = spark.read.parquet(written.path)
 
     relations = {name: tables[name] if name in tables else models.relation(name)
                  for name in quality.REPORT_RELATIONS}
-    report_storage = report_location or location or f"{out_dir.rstrip('/')}_tables"
-    report = spark.table(sinks.write_table(quality.quality_report(relations), "quality_report",
-                                           database, report_storage))
-    if location and location.rstrip("/") != out_dir.rstrip("/"):
-        sinks.export_marts(spark, {name: tables[name] for name in MART_NAMES}, out_dir)
+    report = write("quality_report", quality.quality_report(relations))
+    sinks.export_marts(spark, {name: tables[name] for name in MART_NAMES}, out_dir)
 
     failed = (report.where(F.col("failures") > 0).groupBy("relation")
               .agg(F.count(F.lit(1)).alias("failed_checks")))
     counts = sinks.row_counts({n: tables[n] for n in MART_NAMES}, "mart")
     joined = counts.join(failed, counts["mart"] == failed["relation"], "left")
-    return joined.select("mart", "rows",
-                         F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint")
-                         .alias("failed_checks"))
+    return sinks.computed(joined.select(
+        "mart", "rows", F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint").alias("failed_checks")))
 
 
 def kpi_tables(models: Models, stage_dir: str) -> dict[str, DataFrame]:
@@ -120,14 +112,14 @@ def refresh_kpi_tables(models: Models, out_dir: str, database: str | None = None
                        location: str | None = None) -> DataFrame:
     """Replace and export the seventeen KPI tables; returns (kpi, rows) read back.
 
-    Without ``location`` each table is stored in its export folder, so one
-    write produces both.
+    Tables live under ``location`` (default: the warehouse); the export is a copy of them.
     """
     spark = models.spark
     stage_dir = f"{checkpoint_dir(spark).rstrip('/')}/kpi-facts-{uuid.uuid4().hex}"
-    names = sinks.write_tables(kpi_tables(models, stage_dir), database, location or out_dir)
-    written = {name: spark.table(qualified) for name, qualified in names.items()}
-    if location and location.rstrip("/") != out_dir.rstrip("/"):
-        sinks.export_parquet(spark, written, out_dir, "kpi")
-    remove_folder(spark, stage_dir)
-    return sinks.row_counts(written, "kpi")
+    try:
+        tables = sinks.write_tables(kpi_tables(models, stage_dir), database, location)
+    finally:
+        remove_folder(spark, stage_dir)
+    written = {name: spark.read.parquet(table.path) for name, table in tables.items()}
+    sinks.export_parquet(spark, written, out_dir, "kpi")
+    return sinks.computed(sinks.row_counts(written, "kpi"))

@@ -23,8 +23,17 @@ def raw_table_path(location: str, name: str) -> str:
 
 
 def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Compare the types stored in the Parquet footers with the declared schema."""
-    check_types(spark.read.parquet(path).schema, name, path)
+    """Compare the types stored in every file's Parquet footer with the declared schema.
+
+    Spark reads the footers in a distributed job and refuses to merge different types.
+    """
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        raise RawSchemaError(f"{name} at {path}: its files store a column with different types") from error
+    check_types(schema, name, path)
 
 
 def check_types(schema: StructType, name: str, where: str) -> None:

@@ -9,12 +9,19 @@ Every function returns a small summary read back from what it published.
 
 from __future__ import annotations
 
+import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_marts.session import warehouse_dir
+
+_switching = threading.Lock()
+
 
 def _count_row(df: DataFrame, **labels: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -27,6 +34,11 @@ def row_counts(relations: dict[str, DataFrame], label: str) -> DataFrame:
                   [_count_row(df, **{label: name}) for name, df in relations.items()])
 
 
+def computed(summary: DataFrame) -> DataFrame:
+    """A small summary worked out now, so that later builds cannot change it."""
+    return summary.sparkSession.createDataFrame(summary.collect(), summary.schema)
+
+
 def publish_views(spark: SparkSession, relations: dict[str, DataFrame]) -> DataFrame:
     """Register each relation as a temporary view of its name; nothing is stored.
 
@@ -42,29 +54,36 @@ def table_name(name: str, database: str | None = None) -> str:
     return f"{database}.{name}" if database else name
 
 
+class StoredTable(NamedTuple):
+    """A table and the folder of the build that it was switched to."""
+
+    name: str
+    path: str
+
+
 def write_table(df: DataFrame, name: str, database: str | None = None,
-                location: str | None = None) -> str:
-    """Replace the table ``name`` with ``df`` (Parquet); returns the qualified name.
+                location: str | None = None) -> StoredTable:
+    """Replace the table ``name`` with ``df`` (Parquet).
 
-    With ``location`` the table's files live at ``location/<name>`` (an
-    external table that a later session can take over); otherwise the table
-    is managed by the catalog's warehouse.
+    The build goes to a new folder under ``location`` (default: the warehouse), then the table is
+    switched to it in one short step. So jobs that replace the same table side by side, or read
+    an older build, never see each other's files. Folders of older builds stay.
     """
-    qualified = table_name(name, database)
-    writer = df.write.mode("overwrite").format("parquet").option("compression", "snappy")
-    if location:
-        writer = writer.option("path", f"{location.rstrip('/')}/{name}")
-    writer.saveAsTable(qualified)
-    return qualified
+    spark, qualified = df.sparkSession, table_name(name, database)
+    path = f"{(location or warehouse_dir(spark)).rstrip('/')}/{name}/build-{uuid.uuid4().hex}"
+    df.write.option("compression", "snappy").parquet(path)
+    with _switching:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    return StoredTable(qualified, path)
 
 
 def write_tables(relations: dict[str, DataFrame], database: str | None = None,
-                 location: str | None = None, parallel: int = 4) -> dict[str, str]:
+                 location: str | None = None, parallel: int = 4) -> dict[str, StoredTable]:
     """Replace one table per relation, submitting up to ``parallel`` write jobs at a time.
 
     Spark runs jobs submitted from several threads side by side, so small
     tables do not leave the cluster idle while each one is written in turn.
-    Returns the qualified table names.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(write_table, df, name, database, location)
@@ -76,7 +95,7 @@ def materialize(spark: SparkSession, relations: dict[str, DataFrame], label: str
                 database: str | None = None, location: str | None = None) -> DataFrame:
     """Replace one table per relation; returns (label, rows) read back from the tables."""
     written = write_tables(relations, database, location)
-    return row_counts({name: spark.table(q) for name, q in written.items()}, label)
+    return computed(row_counts({name: spark.read.parquet(t.path) for name, t in written.items()}, label))
 
 
 def materialize_marts(spark: SparkSession, marts: dict[str, DataFrame],
@@ -104,7 +123,7 @@ def export_parquet(spark: SparkSession, relations: dict[str, DataFrame], out_dir
         paths = {name: future.result() for name, future in futures.items()}
     counts = [_count_row(spark.read.parquet(path), **{label: name, "path": path})
               for name, path in paths.items()]
-    return reduce(DataFrame.unionByName, counts)
+    return computed(reduce(DataFrame.unionByName, counts))
 
 
 def export_marts(spark: SparkSession, marts: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def landed_counts(spark: SparkSession, landing_dir: str,
     for name in RAW_TABLES:
         path = f"{landing_dir.rstrip('/')}/{name}"
         qualified = f"{database}.{name}" if database else name
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+        # An external table: dropping it leaves the files of an earlier landing folder alone.
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         landed = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
         counts.append(landed.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))

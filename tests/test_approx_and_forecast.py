@@ -49,67 +49,12 @@ def test_approx_delivery_ranks_within_one_percent(spark):
             assert low - 0.01 * n - 1 <= target <= high + 0.01 * n + 1
 
 
-def _exact_positions(metrics, column, descending):
-    rows = metrics.collect()
-    def key(r):
-        v = getattr(r, column)
-        return (v is None, (-v if descending else v) if v is not None else 0,
-                r.customer_id is None, r.customer_id or "")
-    return {r.customer_id: i + 1 for i, r in enumerate(sorted(rows, key=key))}
-
-
-def test_approx_rfm_exact_when_sample_covers_all(spark):
-    location = data_dir("odd")
-    exact = {tuple(r) for r in jobs.rfm_scores(spark, location, as_of=AS_OF).collect()}
-    got = {tuple(r) for r in jobs.approx_rfm_scores(spark, location, as_of=AS_OF).collect()}
-    assert got == exact
-
-
-def test_approx_rfm_differs_only_near_edges(spark):
-    # With a 20,000-row sample the DKW inequality (with the finite-population
-    # factor) puts every edge within 0.01 n of its exact position with
-    # probability above 1 - 1e-6 at this size.
-    location = data_dir("sf0.1")
-    metrics = jobs.rfm_metrics(spark, location, as_of=AS_OF)
-    n = metrics.count()
-    assert n > 20_000
-    scores = approx.approx_rfm_scores(metrics, sample_size=20_000)
-    exact = {r.customer_id: r for r in jobs.rfm_scores(spark, location, as_of=AS_OF).collect()}
-    q, m = divmod(n, 5)
-    edges, total = [], 0
-    for j in range(1, 5):
-        total += q + 1 if j <= m else q
-        edges.append(total)
-    positions = {name: _exact_positions(metrics, col, desc) for name, col, desc in
-                 (("r_score", "recency", False), ("f_score", "frequency", True),
-                  ("m_score", "monetary", True))}
-    for r in scores.collect():
-        for name in ("r_score", "f_score", "m_score"):
-            a, b = getattr(r, name), getattr(exact[r.customer_id], name)
-            if a != b:
-                assert abs(a - b) == 1
-                p = positions[name][r.customer_id]
-                assert min(abs(p - e) for e in edges) <= 0.01 * n + 1
-
-
-@pytest.mark.parametrize("counters", [2000, 40])
-def test_top_products_within_bounds(spark, counters):
-    location = data_dir("sf0.01")
-    lines = jobs.item_facts(spark, location).where("product_id IS NOT NULL")
-    total = lines.count()
-    exact = {r.product_id: r["count"] for r in lines.groupBy("product_id").count().collect()}
-    got = approx.approx_top_products(jobs.item_facts(spark, location), 20, counters).collect()
-    assert len(got) == 20
-    bound = total / (counters + 1)
-    for r in got:
-        assert exact[r.product_id] - bound <= r.lines <= exact[r.product_id]
-    kth = sorted(exact.values(), reverse=True)[19]
-    returned = {r.product_id for r in got}
-    for pid, c in exact.items():
-        if c > kth + 2 * bound:
-            assert pid in returned
-    for pid in returned:
-        assert exact[pid] >= kth - 2 * bound
+def test_top_products_with_more_equal_products_than_places(spark):
+    # Made-up lines: 3,000 products with 10 lines each in one partition.
+    facts = spark.range(30_000).selectExpr("concat('p', lpad(id % 3000, 4, '0')) AS product_id",
+                                           "'toys' AS category").coalesce(1)
+    got = [tuple(r) for r in approx.top_products(facts, 20).collect()]
+    assert got == [(f"p{i:04d}", "toys", 10.0) for i in range(20)]
 
 
 def _decomposition(t, y, months, rounds=3):
