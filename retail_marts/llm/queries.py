@@ -15,6 +15,7 @@ from retail_marts.llm.common import new_folder, table
 from retail_marts.llm.decontamination import leaked_items
 from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.line_dedup import remove_repeated_lines
+from retail_marts.llm.lm_scoring import backoff_scores
 from retail_marts.llm.mixing import mix_sources
 from retail_marts.llm.near_duplicates import near_duplicates
 from retail_marts.llm.quality import fit_quality, quality_scorer
@@ -103,3 +104,8 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the passages that occurred in earlier ones."""
     return remove_repeated_lines(table(spark, source_dir, "documents"))
+
+
+def score_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts the words of each document."""
+    return backoff_scores(table(spark, source_dir, "documents"))
