@@ -74,12 +74,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """One row per document: doc_id, text without repeated passages, and the number of characters cut.
 
     A null text comes back as empty. Rows with equal ids count as separate documents in an order
-    that their texts fix; rows equal in both are one document and give one row.
+    that their texts fix; rows equal in both are one document that comes back as often as it was given.
     """
     text = whole_text()
-    rows = docs.select("doc_id", F.xxhash64(text).alias("row"), text.alias("text")).dropDuplicates(["doc_id", "row"])
-    keyed = docs.select("doc_id", F.xxhash64(text).alias("row"), text.alias("text"))
-    windows = stored(keyed.mapInArrow(_windows(min_words), "doc_id long, row long, fingerprint long, "
+    rows = docs.select("doc_id", F.xxhash64(text).alias("row"), text.alias("text"))
+    windows = stored(rows.mapInArrow(_windows(min_words), "doc_id long, row long, fingerprint long, "
                                                            "first long, last long, content long"))
     repeated = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     likely = stored(left_join_hot(windows, repeated, ["fingerprint"]).where("times IS NOT NULL")
