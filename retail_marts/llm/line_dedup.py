@@ -7,7 +7,8 @@ occur more than once are the windows themselves compared. The windows of a repea
 overlap and together cover it from its first line to its last, so matches extend both ways.
 
 A line goes if it lies in a run of lines with ``min_words`` words or more that occurred before: in
-a document with a lower id, or further up in the same one. The first occurrence always stays.
+a document with a lower id, or further up in the same one. Every line that goes has an equal line
+before it that stays; of a passage repeated directly after itself, one copy is left.
 """
 
 from __future__ import annotations
