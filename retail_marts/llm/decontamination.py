@@ -154,13 +154,13 @@ class ItemIndex:
                         found.setdefault((int(owner[start]), item), []).append(start)
         result: list[list[dict]] = [[] for _ in range(len(texts))]
         for (text, item), starts in found.items():
-            allowed, length, best = int(EDITS * len(self.items[item])), len(self.items[item]), length + 1
+            length = best = len(self.items[item])
             starts = np.unique(starts)
             for near in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1):
                 a = max(offsets[text], near[0] - length)
                 b = min(offsets[text + 1], near[-1] + 2 * length)
                 best = min(best, edit_distance_within(self.items[item], words[a:b]))
-            if best <= allowed:
+            if best <= int(EDITS * length):
                 result[text].append({"item_id": int(self.ids[item]), "distance": best})
         return [sorted(r, key=lambda m: m["item_id"]) for r in result]
 
