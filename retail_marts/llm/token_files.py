@@ -70,7 +70,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # one row per file
              .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")))
-    return (rows.join(files, "part")
+    return (rows.join(F.broadcast(files), "part")  # as many rows as the writing job had partitions
             .select("doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids"))
 
 
