@@ -1,11 +1,14 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
-Each document becomes its distinct word pairs with their counts. Summed over the corpus they give
-the count tables, partitioned by hash. Joined back to the documents' pairs they give each word's
-score, and the scores are summed per document. A document is scored by the rest of the corpus: its
-own occurrences do not count. A pair seen elsewhere scores its share of the first word's pairs. Any
-other backs off to ``BACKOFF`` times the share of the second word alone, and a word seen nowhere
-else counts as seen once.
+A document is scored by the rest of the corpus: what a pair adds to the counts in the document itself
+is left out. A pair that other documents have scores its share of the first word's pairs. Any other
+backs off to ``BACKOFF`` times the share of the second word alone, and a word seen nowhere else counts
+as seen once.
+
+Documents become their distinct word pairs, which cross the network once, partitioned by a hash of the
+pair. There each pair is counted and meets its count; the one word count that it needs is joined from
+the table of single words, and the scores are summed per document. Pairs with more than one in
+``HOT_SHARE`` of all rows are counted beforehand, and their rows are spread evenly.
 """
 
 from __future__ import annotations
@@ -15,18 +18,30 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import slices_by_bytes, stored, whole_text
-from retail_marts.operators.hotkeys import left_join_hot
+from retail_marts.llm.common import new_folder, slices_by_bytes, whole_text
 
 BACKOFF = 0.4
+HOT_SHARE = 1000
 SLICE_BYTES = 2 << 20
+WORD_BITS = 48
 START = 0  # stands before the first word of a text
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal rows in sorted columns."""
+    n = len(columns[0])
+    change = np.zeros(max(0, n - 1), bool)
+    for column in columns:
+        change |= column[1:] != column[:-1]
+    first = np.flatnonzero(np.append(True, change)[:n])
+    return first, np.diff(np.append(first, n))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows with the hashes of their words: for each word the place of its row, the word before it, itself."""
     import xxhash
 
     for batch in batches:
@@ -34,20 +49,52 @@ def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, n)
             lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(part["text"])))
             coded = lists.flatten().dictionary_encode()
-            words = np.fromiter((xxhash.xxh64_intdigest(w) >> 1 for w in coded.dictionary.to_pylist()),
+            words = np.fromiter((xxhash.xxh64_intdigest(w) >> (64 - WORD_BITS) for w in coded.dictionary.to_pylist()),
                                 np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
             sizes = pc.list_value_length(lists).to_numpy()
-            owner = np.repeat(np.arange(n), sizes)
             before = np.roll(words, 1)
             before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+            owner = np.repeat(np.arange(n), sizes)
+            # A blank text splits into one empty word.
             full = np.asarray(pc.binary_length(pc.utf8_trim_whitespace(part["text"])))[owner] > 0
-            order = np.lexsort((words[full], before[full], owner[full]))
-            rows = np.stack([owner[full], before[full], words[full]])[:, order]
-            new = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[:rows.shape[1]])
-            own = pa.array(rows[0, new])
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(own), part["row"].take(own), pa.array(rows[1, new]), pa.array(rows[2, new]),
-                 pa.array(np.diff(np.append(new, rows.shape[1])))], ["doc_id", "row", "before", "word", "n"])
+            yield part, owner[full], before[full], words[full]
+
+
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each row and how often it has them; a row without words gives one null pair."""
+    for part, owner, before, words in _slices(batches):
+        order = np.lexsort((words, before, owner))
+        owner, before, words = owner[order], before[order], words[order]
+        first, n = _runs(owner, before, words)
+        blank = np.setdiff1d(np.arange(len(part)), owner)
+        own = pa.array(np.append(owner[first], blank))
+        none = pa.nulls(len(blank), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [part["doc_id"].take(own), part["row"].take(own), pa.concat_arrays([pa.array(before[first]), none]),
+             pa.concat_arrays([pa.array(words[first]), none]), pa.array(np.append(n, np.zeros(len(blank), np.int64)))],
+            ["doc_id", "row", "before", "word", "n"])
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of single words (as first of a pair, and alone), and of the pairs that are frequent in a slice.
+
+    Slices leave a pair out where it has no more than one in ``2 * HOT_SHARE`` of their words. So of a
+    pair with more than one in ``HOT_SHARE`` of all words, more than half stays: no hot pair is missed.
+    """
+    for _, _, before, words in _slices(batches):
+        for column, place in ((before, 0), (words, 1)):
+            column = np.sort(column)
+            first, n = _runs(column)
+            counts = [n, np.zeros_like(n)] if place == 0 else [np.zeros_like(n), n]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(column[first]),
+                                              *map(pa.array, counts)], ["before", "word", "leading", "alone"])
+        order = np.lexsort((words, before))
+        before, words = before[order], words[order]
+        first, n = _runs(before, words)
+        often = n * 2 * HOT_SHARE > len(words)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(before[first[often]]), pa.array(words[first[often]]), pa.array(n[often]), pa.array(n[often])],
+            ["before", "word", "leading", "alone"])
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -55,18 +102,30 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
 
     Null, empty and blank texts have 0 words and a null score. Rows with equal ids are scored each.
     """
-    rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text")))
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    folder = new_folder(spark, "word-counts")
+    (rows.mapInArrow(_word_counts, "before long, word long, leading long, alone long")
+     .groupBy("before", "word").agg(F.sum("leading").alias("leading"), F.sum("alone").alias("alone"))
+     .write.parquet(folder))
+    counted = spark.read.parquet(folder)
+    # Spark broadcasts this table while it is small, and otherwise joins by shuffle and splits hot words.
+    words = counted.where("before IS NULL").select(F.col("word").alias("known"), "leading", "alone")
+    total = words.agg(F.sum("alone")).first()[0] or 0
+
     pairs = rows.mapInArrow(_word_pairs, "doc_id long, row long, before long, word long, n long")
-    counts = stored(pairs.groupBy("before", "word").agg(F.sum("n").alias("both")))
-    total = counts.agg(F.sum("both")).first()[0] or 0
-    firsts = counts.groupBy("before").agg(F.sum("both").alias("first"))
-    words = counts.groupBy("word").agg(F.sum("both").alias("alone"))
-    table = left_join_hot(left_join_hot(counts, firsts, ["before"]), words, ["word"], counts)
-    seen = F.col("both") > F.col("n")
-    share = F.when(seen, (F.col("both") - F.col("n")) / (F.col("first") - F.col("n"))).otherwise(
+    # All hot pairs and perhaps some near that share: fewer than 2 * HOT_SHARE in all.
+    often = counted.where(F.col("before").isNotNull() & (F.col("alone") * 2 * HOT_SHARE > total))
+    hot = (pairs.join(F.broadcast(often.select("before", "word")), ["before", "word"], "left_semi")
+           .groupBy("before", "word").agg(F.sum("n").alias("hot_both"), F.count(F.lit(1)).alias("hot_rows")))
+    spread = F.when(F.col("hot_both").isNotNull() | F.col("word").isNull(), F.col("row"))
+    same = Window.partitionBy("before", "word", "spread")
+    met = (pairs.join(F.broadcast(hot), ["before", "word"], "left").withColumn("spread", spread)
+           .withColumn("both", F.coalesce("hot_both", F.sum("n").over(same)))
+           .withColumn("seen", F.coalesce("hot_rows", F.count(F.lit(1)).over(same)) > 1)
+           .withColumn("needed", F.when(F.col("seen"), F.col("before")).otherwise(F.col("word"))))
+    share = F.when(F.col("seen"), (F.col("both") - F.col("n")) / (F.col("leading") - F.col("n"))).otherwise(
         BACKOFF * F.greatest(F.col("alone") - F.col("n"), F.lit(1)) / F.lit(float(max(total, 1))))
-    scored = (left_join_hot(pairs, table, ["before", "word"]).groupBy("row")
-              .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log10(share)).alias("log_score")))
-    return (rows.select("doc_id", "row").join(scored, "row", "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"),
-                    (F.col("log_score") / F.col("n_words")).alias("score")))
+    return (met.join(words, F.col("needed") == F.col("known"), "left")
+            .groupBy("row", "doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log10(share)).alias("sum"))
+            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score")))
