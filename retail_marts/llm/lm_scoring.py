@@ -6,9 +6,11 @@ backs off to ``BACKOFF`` times the share of the second word alone, and a word se
 as seen once.
 
 Documents become their distinct word pairs, which cross the network once, partitioned by a hash of the
-pair. There each pair is counted and meets its count; the one word count that it needs is joined from
-the table of single words, and the scores are summed per document. Pairs with more than one in
-``HOT_SHARE`` of all rows are counted beforehand, and their rows are spread evenly.
+pair. There each pair is counted and meets its count. The one word count that it needs comes from a
+broadcast of the common words, those with more than one in ``COMMON_SHARE`` of all words, which bounds
+their number; what needs a rarer word is joined to the whole word table. The scores are summed per
+document. Pairs with more than one in ``HOT_SHARE`` of all words are counted beforehand, and their rows
+are spread evenly.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import new_folder, slices_by_bytes, whole_text
+from retail_marts.llm.common import new_folder, slices_by_bytes, stored, whole_text
 
 BACKOFF = 0.4
 HOT_SHARE = 1000
 SLICE_BYTES = 2 << 20
-WORD_BITS = 48
+COMMON_SHARE = 500_000
+WORD_BITS = 40
 START = 0  # stands before the first word of a text
 
 
@@ -109,7 +112,6 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
      .groupBy("before", "word").agg(F.sum("leading").alias("leading"), F.sum("alone").alias("alone"))
      .write.parquet(folder))
     counted = spark.read.parquet(folder)
-    # Spark broadcasts this table while it is small, and otherwise joins by shuffle and splits hot words.
     words = counted.where("before IS NULL").select(F.col("word").alias("known"), "leading", "alone")
     total = words.agg(F.sum("alone")).first()[0] or 0
 
@@ -124,8 +126,16 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
            .withColumn("both", F.coalesce("hot_both", F.sum("n").over(same)))
            .withColumn("seen", F.coalesce("hot_rows", F.count(F.lit(1)).over(same)) > 1)
            .withColumn("needed", F.when(F.col("seen"), F.col("before")).otherwise(F.col("word"))))
-    share = F.when(F.col("seen"), (F.col("both") - F.col("n")) / (F.col("leading") - F.col("n"))).otherwise(
-        BACKOFF * F.greatest(F.col("alone") - F.col("n"), F.lit(1)) / F.lit(float(max(total, 1))))
-    return (met.join(words, F.col("needed") == F.col("known"), "left")
-            .groupBy("row", "doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log10(share)).alias("sum"))
-            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score")))
+    log_share = F.log10(F.when(F.col("seen"), (F.col("both") - F.col("n")) / (F.col("leading") - F.col("n"))).otherwise(
+        BACKOFF * F.greatest(F.col("alone") - F.col("n"), F.lit(1)) / F.lit(float(max(total, 1)))))
+    common = words.where(F.greatest("leading", "alone") * COMMON_SHARE > total)
+    missing = F.when(F.col("known").isNull() & (F.col("n") > 0), F.struct("needed", "n", "both", "seen"))
+    summed = stored(met.join(F.broadcast(common), F.col("needed") == F.col("known"), "left")
+                    .groupBy("row", "doc_id")
+                    .agg(F.sum("n").alias("n_words"), F.collect_list(missing).alias("missing"),
+                         F.sum(F.when(F.col("known").isNotNull(), F.col("n") * log_share)).alias("sum")))
+    rest = (summed.select("row", F.inline("missing")).join(words, F.col("needed") == F.col("known"))
+            .groupBy("row").agg(F.sum(F.col("n") * log_share).alias("rest")))
+    score = (F.coalesce("sum", F.lit(0.0)) + F.coalesce("rest", F.lit(0.0))) / F.col("n_words")
+    return (summed.drop("missing").join(rest, "row", "left")
+            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, score).alias("score")))

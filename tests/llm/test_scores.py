@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from retail_marts.llm import lm_scoring
 from retail_marts.llm.lm_scoring import BACKOFF, backoff_scores
 from retail_marts.llm.quality import fit_quality, quality_scorer
 from retail_marts.llm.toxicity import fit_toxicity, toxicity_scorer
@@ -18,7 +19,9 @@ def corpus(spark, rows):
     return spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id long, text string, score double")
 
 
-def test_backoff_scores_equal_a_plain_count(spark):
+@pytest.mark.parametrize("common_share", [lm_scoring.COMMON_SHARE, 4])
+def test_backoff_scores_equal_a_plain_count(spark, monkeypatch, common_share):
+    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", common_share)  # 4: most words are rare
     texts = [(t or "").lower().split() for _, t in ODD]
     pairs = [Counter(zip([None, *w[:-1]], w)) if w else Counter() for w in texts]
     both = sum(pairs, Counter())
