@@ -6,30 +6,31 @@ backs off to ``BACKOFF`` times the share of the second word alone, and a word se
 as seen once.
 
 Documents become their distinct word pairs, which cross the network once, partitioned by a hash of the
-pair. There each pair is counted and meets its count. The one word count that it needs comes from a
-broadcast of the common words, those with more than one in ``COMMON_SHARE`` of all words, which bounds
-their number; what needs a rarer word is joined to the whole word table. The scores are summed per
-document. Pairs with more than one in ``HOT_SHARE`` of all words are counted beforehand, and their rows
-are spread evenly.
+pair, and meet the pair's count there. The one word count that each needs comes from a broadcast of the
+common words, those with more than one in ``COMMON_SHARE`` of all words, which bounds their number. Pairs
+that need a rarer word stay open and are joined to the whole word table. Pairs with more than one in
+``HOT_SHARE`` of all words stay open too: their rows are spread evenly and meet a small table of their
+counts at the end. The scores are summed per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.llm.common import new_folder, slices_by_bytes, stored, whole_text
+from retail_marts.llm.common import new_folder, slices_by_bytes, whole_text
 
 BACKOFF = 0.4
 HOT_SHARE = 1000
 SLICE_BYTES = 2 << 20
 COMMON_SHARE = 500_000
-WORD_BITS = 40
+WORD_BITS = 32  # two word hashes make one 64-bit pair
 START = 0  # stands before the first word of a text
 
 
@@ -66,16 +67,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of each row and how often it has them; a row without words gives one null pair."""
     for part, owner, before, words in _slices(batches):
-        order = np.lexsort((words, before, owner))
-        owner, before, words = owner[order], before[order], words[order]
-        first, n = _runs(owner, before, words)
+        pairs = before << WORD_BITS | words
+        order = np.lexsort((pairs, owner))
+        owner, pairs = owner[order], pairs[order]
+        first, n = _runs(owner, pairs)
         blank = np.setdiff1d(np.arange(len(part)), owner)
         own = pa.array(np.append(owner[first], blank))
-        none = pa.nulls(len(blank), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"].take(own), part["row"].take(own), pa.concat_arrays([pa.array(before[first]), none]),
-             pa.concat_arrays([pa.array(words[first]), none]), pa.array(np.append(n, np.zeros(len(blank), np.int64)))],
-            ["doc_id", "row", "before", "word", "n"])
+            [part["doc_id"].take(own), part["row"].take(own),
+             pa.concat_arrays([pa.array(pairs[first]), pa.nulls(len(blank), pa.int64())]),
+             pa.array(np.append(n, np.zeros(len(blank), np.int64)))],
+            ["doc_id", "row", "pair", "n"])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,19 +87,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pair with more than one in ``HOT_SHARE`` of all words, more than half stays: no hot pair is missed.
     """
     for _, _, before, words in _slices(batches):
-        for column, place in ((before, 0), (words, 1)):
+        pairs = before << WORD_BITS | words
+        for name, column in (("leading", before), ("alone", words), ("together", pairs)):
             column = np.sort(column)
             first, n = _runs(column)
-            counts = [n, np.zeros_like(n)] if place == 0 else [np.zeros_like(n), n]
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(column[first]),
-                                              *map(pa.array, counts)], ["before", "word", "leading", "alone"])
-        order = np.lexsort((words, before))
-        before, words = before[order], words[order]
-        first, n = _runs(before, words)
-        often = n * 2 * HOT_SHARE > len(words)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(before[first[often]]), pa.array(words[first[often]]), pa.array(n[often]), pa.array(n[often])],
-            ["before", "word", "leading", "alone"])
+            if name == "together":
+                often = n * 2 * HOT_SHARE > len(words)
+                first, n = first[often], n[often]
+            none = pa.nulls(len(n), pa.int64())
+            found = {"pair": none, "word": none, "leading": none, "alone": none, "together": none, name: pa.array(n)}
+            found["pair" if name == "together" else "word"] = pa.array(column[first])
+            yield pa.RecordBatch.from_pydict(found)
 
 
 def backoff_scores(docs: DataFrame) -> DataFrame:
@@ -107,35 +107,58 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    folder = new_folder(spark, "word-counts")
-    (rows.mapInArrow(_word_counts, "before long, word long, leading long, alone long")
-     .groupBy("before", "word").agg(F.sum("leading").alias("leading"), F.sum("alone").alias("alone"))
-     .write.parquet(folder))
-    counted = spark.read.parquet(folder)
-    words = counted.where("before IS NULL").select(F.col("word").alias("known"), "leading", "alone")
+    counted = _written(rows.mapInArrow(_word_counts, "pair long, word long, leading long, alone long, together long")
+                       .groupBy("pair", "word").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                                                      for c in ("leading", "alone", "together")]), "word-counts")
+    words = counted.where("word IS NOT NULL").select(F.col("word").alias("known"), "leading", "alone")
     total = words.agg(F.sum("alone")).first()[0] or 0
 
-    pairs = rows.mapInArrow(_word_pairs, "doc_id long, row long, before long, word long, n long")
+    def log_score(own: str) -> Column:
+        """Score of a pair that has its counts, times the document's own number of it."""
+        n = F.col(own)
+        share = F.when(F.col("both").isNotNull(), (F.col("both") - n) / (F.col("leading") - n)).otherwise(
+            BACKOFF * F.greatest(F.col("alone") - n, F.lit(1)) / F.lit(float(max(total, 1))))
+        return n * F.log10(share)
+
+    def needed(pair: str) -> Column:
+        """The word whose count a pair needs: its first if other documents have the pair, else its second."""
+        word = F.col(pair).bitwiseAND((1 << WORD_BITS) - 1)
+        return F.when(F.col("both").isNotNull(), F.shiftrightunsigned(pair, WORD_BITS)).otherwise(word)
+
     # All hot pairs and perhaps some near that share: fewer than 2 * HOT_SHARE in all.
-    often = counted.where(F.col("before").isNotNull() & (F.col("alone") * 2 * HOT_SHARE > total))
-    hot = (pairs.join(F.broadcast(often.select("before", "word")), ["before", "word"], "left_semi")
-           .groupBy("before", "word").agg(F.sum("n").alias("hot_both"), F.count(F.lit(1)).alias("hot_rows")))
-    spread = F.when(F.col("hot_both").isNotNull() | F.col("word").isNull(), F.col("row"))
-    same = Window.partitionBy("before", "word", "spread")
-    met = (pairs.join(F.broadcast(hot), ["before", "word"], "left").withColumn("spread", spread)
-           .withColumn("both", F.coalesce("hot_both", F.sum("n").over(same)))
-           .withColumn("seen", F.coalesce("hot_rows", F.count(F.lit(1)).over(same)) > 1)
-           .withColumn("needed", F.when(F.col("seen"), F.col("before")).otherwise(F.col("word"))))
-    log_share = F.log10(F.when(F.col("seen"), (F.col("both") - F.col("n")) / (F.col("leading") - F.col("n"))).otherwise(
-        BACKOFF * F.greatest(F.col("alone") - F.col("n"), F.lit(1)) / F.lit(float(max(total, 1)))))
+    hot = counted.where(F.col("together") * 2 * HOT_SHARE > total).select("pair", F.col("pair").alias("hot"))
+    is_spread = F.col("hot").isNotNull() | F.col("pair").isNull()
+    same = Window.partitionBy("key")
+    met = (rows.mapInArrow(_word_pairs, "doc_id long, row long, pair long, n long")
+           .join(F.broadcast(hot), "pair", "left")
+           .select("doc_id", "row", "n", "hot", F.when(is_spread, F.xxhash64("row", "pair"))
+                   .otherwise(F.col("pair")).alias("key"))
+           .withColumn("both", F.when(F.count(F.lit(1)).over(same) > 1, F.sum("n").over(same)))
+           .withColumn("needed", F.when(F.col("hot").isNull() & (F.col("n") > 0), needed("key"))))
     common = words.where(F.greatest("leading", "alone") * COMMON_SHARE > total)
-    missing = F.when(F.col("known").isNull() & (F.col("n") > 0), F.struct("needed", "n", "both", "seen"))
-    summed = stored(met.join(F.broadcast(common), F.col("needed") == F.col("known"), "left")
-                    .groupBy("row", "doc_id")
-                    .agg(F.sum("n").alias("n_words"), F.collect_list(missing).alias("missing"),
-                         F.sum(F.when(F.col("known").isNotNull(), F.col("n") * log_share)).alias("sum")))
-    rest = (summed.select("row", F.inline("missing")).join(words, F.col("needed") == F.col("known"))
-            .groupBy("row").agg(F.sum(F.col("n") * log_share).alias("rest")))
-    score = (F.coalesce("sum", F.lit(0.0)) + F.coalesce("rest", F.lit(0.0))) / F.col("n_words")
-    return (summed.drop("missing").join(rest, "row", "left")
-            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, score).alias("score")))
+    is_open = F.col("known").isNull() & (F.col("n") > 0)
+    summed = _written(
+        met.join(F.broadcast(common), F.col("needed") == F.col("known"), "left")
+        .groupBy("doc_id", "row", "hot", *[F.when(is_open, F.col(c)).alias(c) for c in ("needed", "both")],
+                 F.when(is_open, F.col("n")).alias("own"))
+        .agg(F.sum("n").alias("n_words"), F.sum(F.when(~is_open & (F.col("n") > 0), log_score("n"))).alias("sum")),
+        "pair-scores")
+
+    rare = summed.where("needed IS NOT NULL").join(words, F.col("needed") == F.col("known"))
+    open_hot = summed.where("hot IS NOT NULL").select("doc_id", "row", "hot", "own", "n_words")
+    hot_counts = (open_hot.groupBy("hot").agg(F.when(F.count(F.lit(1)) > 1, F.sum("own")).alias("both"))
+                  .withColumn("needed", needed("hot")).join(words, F.col("needed") == F.col("known")))
+    parts = [summed.where("needed IS NULL AND hot IS NULL").select("doc_id", "row", "n_words", "sum"),
+             rare.select("doc_id", "row", "n_words", (log_score("own") * F.col("n_words") / F.col("own")).alias("sum")),
+             open_hot.join(F.broadcast(hot_counts), "hot").select("doc_id", "row", "n_words",
+                                                                 log_score("own").alias("sum"))]
+    return (reduce(DataFrame.unionByName, parts).groupBy("row", "doc_id")
+            .agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("sum"))
+            .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score")))
+
+
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """The frame as a compressed table on shared storage, which outlives lost executors."""
+    folder = new_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -19,8 +19,10 @@ def corpus(spark, rows):
     return spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id long, text string, score double")
 
 
+@pytest.mark.parametrize("hot_share", [lm_scoring.HOT_SHARE, 1])  # 1: no pair is hot
 @pytest.mark.parametrize("common_share", [lm_scoring.COMMON_SHARE, 4])
-def test_backoff_scores_equal_a_plain_count(spark, monkeypatch, common_share):
+def test_backoff_scores_equal_a_plain_count(spark, monkeypatch, common_share, hot_share):
+    monkeypatch.setattr(lm_scoring, "HOT_SHARE", hot_share)
     monkeypatch.setattr(lm_scoring, "COMMON_SHARE", common_share)  # 4: most words are rare
     texts = [(t or "").lower().split() for _, t in ODD]
     pairs = [Counter(zip([None, *w[:-1]], w)) if w else Counter() for w in texts]
