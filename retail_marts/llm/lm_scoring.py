@@ -16,7 +16,7 @@ counts at the end. The scores are summed per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from retail_marts.llm.common import new_folder, slices_by_bytes, whole_text
 BACKOFF = 0.4
 HOT_SHARE = 1000
 SLICE_BYTES = 2 << 20
-COMMON_SHARE = 500_000
+COMMON_SHARE = 2_000_000  # so fewer than 4 million words are broadcast
 WORD_BITS = 32  # two word hashes make one 64-bit pair
 START = 0  # stands before the first word of a text
 
@@ -65,18 +65,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of each row and how often it has them; a row without words gives one null pair."""
+    """The distinct pairs of each row and how often it has them, and one null pair that carries the row's doc_id."""
     for part, owner, before, words in _slices(batches):
         pairs = before << WORD_BITS | words
         order = np.lexsort((pairs, owner))
         owner, pairs = owner[order], pairs[order]
         first, n = _runs(owner, pairs)
-        blank = np.setdiff1d(np.arange(len(part)), owner)
-        own = pa.array(np.append(owner[first], blank))
+        none = pa.nulls(len(part), pa.int64())
+        yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], none, pa.array(np.zeros(len(part), np.int64))],
+                                         ["doc_id", "row", "pair", "n"])
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"].take(own), part["row"].take(own),
-             pa.concat_arrays([pa.array(pairs[first]), pa.nulls(len(blank), pa.int64())]),
-             pa.array(np.append(n, np.zeros(len(blank), np.int64)))],
+            [pa.nulls(len(n), pa.int64()), part["row"].take(pa.array(owner[first])), pa.array(pairs[first]), pa.array(n)],
             ["doc_id", "row", "pair", "n"])
 
 
@@ -106,7 +105,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have 0 words and a null score. Rows with equal ids are scored each.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
     counted = _written(rows.mapInArrow(_word_counts, "pair long, word long, leading long, alone long, together long")
                        .groupBy("pair", "word").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
                                                       for c in ("leading", "alone", "together")]), "word-counts")
@@ -139,21 +138,21 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     is_open = F.col("known").isNull() & (F.col("n") > 0)
     summed = _written(
         met.join(F.broadcast(common), F.col("needed") == F.col("known"), "left")
-        .groupBy("doc_id", "row", "hot", *[F.when(is_open, F.col(c)).alias(c) for c in ("needed", "both")],
+        .groupBy("row", "hot", *[F.when(is_open, F.col(c)).alias(c) for c in ("needed", "both")],
                  F.when(is_open, F.col("n")).alias("own"))
-        .agg(F.sum("n").alias("n_words"), F.sum(F.when(~is_open & (F.col("n") > 0), log_score("n"))).alias("sum")),
+        .agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_words"),
+             F.sum(F.when(~is_open & (F.col("n") > 0), log_score("n"))).alias("sum")),
         "pair-scores")
 
     rare = summed.where("needed IS NOT NULL").join(words, F.col("needed") == F.col("known"))
-    open_hot = summed.where("hot IS NOT NULL").select("doc_id", "row", "hot", "own", "n_words")
+    open_hot = summed.where("hot IS NOT NULL").select("row", "hot", "own", "n_words")
     hot_counts = (open_hot.groupBy("hot").agg(F.when(F.count(F.lit(1)) > 1, F.sum("own")).alias("both"))
                   .withColumn("needed", needed("hot")).join(words, F.col("needed") == F.col("known")))
     parts = [summed.where("needed IS NULL AND hot IS NULL").select("doc_id", "row", "n_words", "sum"),
-             rare.select("doc_id", "row", "n_words", (log_score("own") * F.col("n_words") / F.col("own")).alias("sum")),
-             open_hot.join(F.broadcast(hot_counts), "hot").select("doc_id", "row", "n_words",
-                                                                 log_score("own").alias("sum"))]
-    return (reduce(DataFrame.unionByName, parts).groupBy("row", "doc_id")
-            .agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("sum"))
+             rare.select("row", "n_words", (log_score("own") * F.col("n_words") / F.col("own")).alias("sum")),
+             open_hot.join(F.broadcast(hot_counts), "hot").select("row", "n_words", log_score("own").alias("sum"))]
+    return (reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), F.sum("sum").alias("sum"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score")))
 
 
