@@ -7,7 +7,7 @@ the scan stage and prunes the raw columns nobody reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions.labels import location_label
@@ -54,12 +54,13 @@ def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
     )
 
 
-def stg_payments(raw_payments: DataFrame) -> DataFrame:
-    """Payments with the value as money (null as 0) and the type renamed."""
+def stg_payments(raw_payments: DataFrame, *more: Column) -> DataFrame:
+    """Payments with the value as money (null as 0) and the type renamed, and any ``more`` columns."""
     return raw_payments.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("payment_type").cast("string").alias("typepaiement"),
         to_money(F.coalesce(F.col("payment_value"), F.lit(0.0)), "payment_value").alias("payment"),
+        *more,
     )
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import approx, facts, forecast, kpis, quality, revenue
+from retail_marts.operators import approx, facts, forecast, kpis, purchasing, quality, revenue
 from retail_marts.plans import refresh
 from retail_marts.plans.models import Models
 from retail_marts.session import default_output_root
@@ -339,6 +339,27 @@ def kpi_segment_summary(spark: SparkSession, source_dir: str, as_of: AsOf = None
     return kpis.kpi_segment_summary(rfm)
 
 
+def kpi_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, item total, share and rank of every product sold."""
+    return purchasing.kpi_product_performance(item_facts(spark, source_dir))
+
+
+def kpi_installment_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and their value per payment type and number of installments."""
+    return purchasing.kpi_installment_use(scan_raw(spark, source_dir, "raw_payments"))
+
+
+def kpi_order_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who order again, and after how many days."""
+    return purchasing.kpi_order_intervals(order_facts(spark, source_dir))
+
+
+def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments and item amounts disagree or are missing."""
+    m = _models(spark, source_dir)
+    return purchasing.reconcile_order_payments(m.stg_orders, m.stg_order_items, m.stg_payments)
+
+
 # publishing and full builds
 def _tables_root(spark: SparkSession, source_dir: str) -> str:
     return default_output_root(spark, source_dir, "tables")

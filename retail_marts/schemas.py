@@ -147,6 +147,17 @@ OUTPUT_DDL: dict[str, str] = {
     "kpi_freight_share": (
         "etat string, category string, lines bigint, shipping decimal(38,2), "
         "item_total decimal(38,2), freight_share double"),
+    "kpi_product_performance": (
+        "rank bigint, product_id string, category string, lines bigint, orders bigint, "
+        "item_total decimal(38,2), total_share double"),
+    "kpi_installment_use": (
+        "typepaiement string, installments bigint, payments bigint, orders bigint, "
+        "value decimal(38,2), mean_value double"),
+    "kpi_order_intervals": (
+        "order_number bigint, customers bigint, mean_days double, median_days double"),
+    "reconcile_order_payments": (
+        "order_id string, in_orders boolean, lines bigint, payments bigint, "
+        "item_total decimal(38,2), paid decimal(38,2), difference decimal(38,2)"),
     "kpi_segment_summary": (
         "segment string, customers bigint, customer_share double, monetary decimal(38,2), "
         "mean_recency double"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.operators import facts, kpis, quality
+from retail_marts.operators import facts, kpis, purchasing, quality
 from retail_marts.plans import jobs
 from retail_marts.schemas import output_schema
 
@@ -32,6 +32,10 @@ CASES = {
     "kpi_payment_mix": kpis.KPI_PAYMENT_MIX_SQL,
     "kpi_basket_by_payment_type": kpis.KPI_BASKET_BY_PAYMENT_TYPE_SQL,
     "kpi_retention": kpis.KPI_RETENTION_SQL,
+    "kpi_product_performance": purchasing.KPI_PRODUCT_PERFORMANCE_SQL,
+    "kpi_installment_use": purchasing.KPI_INSTALLMENT_USE_SQL,
+    "kpi_order_intervals": purchasing.KPI_ORDER_INTERVALS_SQL,
+    "reconcile_order_payments": purchasing.RECONCILE_ORDER_PAYMENTS_SQL,
     "validate_raw_amounts": quality.VALIDATE_RAW_AMOUNTS_SQL,
 }
 
