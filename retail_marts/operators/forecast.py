@@ -37,13 +37,13 @@ def revenue_forecast(monthly_sales: DataFrame, horizon: int = 6) -> DataFrame:
     """Fitted and forecast revenue per month: month, revenue (null ahead), trend,
     seasonal_index, forecast, is_forecast."""
     checkpoint_dir(monthly_sales.sparkSession)
-    span = monthly_sales.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    # One row per calendar month: checkpointed once, then every later step reads it.
+    sales = monthly_sales.select("month", "revenue", F.col("revenue").cast("double").alias("y")).checkpoint()
+    span = sales.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
     if span is None or span.first is None:
         raise ValueError("the monthly sales history is empty")
     t = F.months_between(F.col("month"), F.lit(span.first)).cast("double")
-    # One row per calendar month: checkpointed once, then every fitting step reads it.
-    history = monthly_sales.select("month", "revenue", t.alias("t"),
-                                   F.col("revenue").cast("double").alias("y")).checkpoint()
+    history = sales.withColumn("t", t)
     adjusted = history.withColumn("z", F.col("y"))
     season = None
     for _ in range(REFINEMENTS):
@@ -54,7 +54,7 @@ def revenue_forecast(monthly_sales: DataFrame, horizon: int = 6) -> DataFrame:
         adjusted = (history.join(season, F.month("month") == F.col("s_moy"), "left")
                     .select("month", "t", "y",
                             ratio(F.col("y"), F.col("seasonal_index")).alias("z")))
-    future = monthly_sales.agg(F.max("month").alias("last")).select(
+    future = sales.agg(F.max("month").alias("last")).select(
         F.explode(F.sequence(F.add_months("last", 1), F.add_months("last", horizon),
                              F.expr("INTERVAL 1 MONTH"))).alias("month"))
     ahead = future.select("month", F.lit(None).cast("decimal(38,2)").alias("revenue"),
