@@ -74,6 +74,16 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert got[5] == lines[5]  # one copy of what repeats within itself
 
 
+def test_repeated_passages_go_wherever_they_start_and_end_in_a_line(spark):
+    passage = words(20, 55)
+    rows = [(1, " ".join([*words(21, 30), *passage, *words(22, 30)])),
+            (2, " ".join(["before", *passage[:20]]) + "\n" + " ".join([*passage[20:], "after"]) + "\nend"),
+            (3, " ".join(["only", *passage[:49], "part"])), (4, " ".join([*passage[5:], "tail"]))]
+    got = {r.doc_id: (r.text, r.removed_chars) for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got[1] == (rows[0][1], 0) and got[3] == (rows[2][1], 0)
+    assert got[2][0] == "before after\nend" and got[4][0] == "tail"
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 40 + 1)) for i in range(900)] + [(None, None), (4, "a b")]
     docs = frame(spark, rows)
