@@ -28,12 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each class of near copies, that with the lowest id. Repeated rows count once."""
-    stays = near_duplicates(docs).where("kept").select(F.struct("doc_id", "text_key").alias("stays"))
+    """One document of each class of near copies, that with the lowest id. Repeated rows count once.
+
+    Blank texts have no copies, so each is a class of its own and all their rows stay.
+    """
+    stays = near_duplicates(docs).where("kept").select(
+        F.struct("doc_id", "text_key").alias("stays"), (F.col("class_size") == 1).alias("alone")).distinct()
     key = F.struct("doc_id", F.unhex(F.md5(whole_text())).alias("text_key"))
     rows = docs.select(F.struct("*").alias("document"), key.alias("key"))
-    kept = rows.join(stays, F.col("key").eqNullSafe(F.col("stays")), "left_semi")
-    return kept.dropDuplicates(["key"]).select("document.*")
+    kept = rows.join(stays, F.col("key").eqNullSafe(F.col("stays")))
+    own = F.when(F.col("alone"), F.monotonically_increasing_id())
+    return kept.withColumn("own", own).dropDuplicates(["key", "own"]).select("document.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

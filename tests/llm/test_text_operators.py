@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from retail_marts.llm.decontamination import leaked_items
 from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.line_dedup import remove_repeated_lines
@@ -54,6 +55,13 @@ def test_near_duplicates_in_a_group_larger_than_a_block(spark, monkeypatch):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_of_similar_stays_and_all_blank_texts(spark):
+    text = " ".join(words(8, 40))
+    rows = [(None, ""), (None, ""), (None, None), (1, " "), (1, " "), (2, text), (2, text), (3, text)]
+    got = keep_one_of_similar(spark, frame(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "")] * 3 + [(1, " ")] * 2 + [(2, text)]
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark):
     item = words(3, 30)
     edited = [*item[:5], "changed", *item[6:15], *item[16:], "more"]
