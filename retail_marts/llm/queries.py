@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_marts.llm.common import new_folder, table
 from retail_marts.llm.decontamination import leaked_items
+from retail_marts.llm.embedding_duplicates import embedding_duplicates
 from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.line_dedup import remove_repeated_lines
 from retail_marts.llm.lm_scoring import backoff_scores
@@ -109,3 +110,9 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts the words of each document."""
     return backoff_scores(table(spark, source_dir, "documents"))
+
+
+def find_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each embedding its number of near copies, their group and whether it is the one that stays."""
+    vectors = table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return embedding_duplicates(vectors).withColumnRenamed("id", "vec_id")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 BLOCK = 512  # rows of a group that meet in one place; larger groups are dealt into blocks
 
 
-def by_block_pairs(rows: DataFrame, key: str, size: str, member: str) -> DataFrame:
-    """Bring each two members of a group together exactly once, at most ``2 * BLOCK`` at a time.
+def by_block_pairs(rows: DataFrame, key: str, size: str, member: str, block: int = BLOCK) -> DataFrame:
+    """Bring each two members of a group together exactly once, about ``2 * block`` at a time.
 
     ``size`` holds the number of members of the group. A larger group is dealt into blocks, and
     every pair of blocks becomes a group of its own (key, low, high), so its comparisons spread
     over many tasks. A member's own block is in ``block``. Rows come back sorted by group.
     """
-    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
+    blocks = F.ceil(F.col(size) / block).cast("int")
     paired = (rows.withColumn("block", F.pmod(F.xxhash64(member), blocks).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
