@@ -2,7 +2,8 @@
 
 Nothing is filtered or deduplicated here; defaults replace nulls and amounts
 become money. Each function is a narrow projection, so Catalyst fuses it into
-the scan stage and prunes the raw columns nobody reads.
+the scan stage and prunes the raw columns nobody reads. ``more`` columns of the
+raw rows can come along.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from retail_marts.functions.labels import location_label
 from retail_marts.functions.money import to_money
 
 
-def stg_orders(raw_orders: DataFrame) -> DataFrame:
+def stg_orders(raw_orders: DataFrame, *more: Column) -> DataFrame:
     """Orders with a default status, renamed lifecycle times, and purchase year and month."""
     ordered_at = F.col("order_purchase_timestamp").cast("timestamp_ntz")
     return raw_orders.select(
@@ -26,10 +27,11 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
         F.col("order_delivered_timestamp").cast("timestamp_ntz").alias("delivered_at"),
         F.year(ordered_at).cast("int").alias("annee_de_commande"),
         F.month(ordered_at).cast("int").alias("mois_de_commande"),
+        *more,
     )
 
 
-def stg_customers(raw_customers: DataFrame) -> DataFrame:
+def stg_customers(raw_customers: DataFrame, *more: Column) -> DataFrame:
     """Customers with city and state renamed and the label '<city> - <state>'."""
     city = F.col("customer_city").cast("string")
     state = F.col("customer_state").cast("string")
@@ -38,10 +40,11 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
         city.alias("city"),
         state.alias("etat"),
         location_label(city, state).alias("city_etat"),
+        *more,
     )
 
 
-def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
+def stg_order_items(raw_order_items: DataFrame, *more: Column) -> DataFrame:
     """Item lines with money price, shipping and their total (rounded from the raw sum)."""
     price = F.coalesce(F.col("price"), F.lit(0.0))
     shipping = F.coalesce(F.col("shipping_charges"), F.lit(0.0))
@@ -51,11 +54,12 @@ def stg_order_items(raw_order_items: DataFrame) -> DataFrame:
         to_money(price, "price").alias("price"),
         to_money(shipping, "shipping_charges").alias("shipping_charges"),
         to_money(price + shipping, "price + shipping_charges").alias("total_item_amount"),
+        *more,
     )
 
 
 def stg_payments(raw_payments: DataFrame, *more: Column) -> DataFrame:
-    """Payments with the value as money (null as 0) and the type renamed, and any ``more`` columns."""
+    """Payments with the value as money (null as 0) and the type renamed."""
     return raw_payments.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("payment_type").cast("string").alias("typepaiement"),
@@ -64,12 +68,13 @@ def stg_payments(raw_payments: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def stg_products(raw_products: DataFrame) -> DataFrame:
+def stg_products(raw_products: DataFrame, *more: Column) -> DataFrame:
     """Products with a default category; repeated ids stay."""
     return raw_products.select(
         F.col("product_id").cast("string").alias("product_id"),
         F.coalesce(F.col("product_category_name").cast("string"), F.lit("unknown"))
         .alias("category"),
+        *more,
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_marts.operators.hotkeys import left_join_hot
+from retail_marts.operators.hotkeys import frequent_values, left_join_spread
 from retail_marts.functions.money import sum_money
 from retail_marts.operators.cleaning import (
     STG_CUSTOMERS_SQL,
@@ -64,15 +64,22 @@ def paid_per_order(payments: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_payments")))
 
 
+def with_location(orders: DataFrame, customers: DataFrame, counted: DataFrame) -> DataFrame:
+    """Orders, one row per id, with city, etat and city_etat of their customer.
+
+    Customers with a large share of the order records ``counted`` don't gather in one task.
+    """
+    located = one_customer_row(customers).withColumnRenamed("c_customer_id", "customer_id")
+    return left_join_spread(orders, located, "customer_id", "order_id", frequent_values(counted, "customer_id"))
+
+
 def order_facts(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order with its customer location and what it paid."""
     latest = latest_orders(orders)
     paid = paid_per_order(payments)
     # Both sides are already hash-partitioned on the order id by their aggregations.
     with_paid = latest.join(paid, latest["order_id"] == paid["p_order_id"], "left")
-    cust = one_customer_row(customers)
-    joined = left_join_hot(with_paid, cust.withColumnRenamed("c_customer_id", "customer_id"),
-                           ["customer_id"], orders)
+    joined = with_location(with_paid, customers, orders)
     return joined.select(
         "order_id", "customer_id", "order_status", "ordered_at", "delivered_at", "month",
         "city", "etat", "city_etat", "paid",
@@ -85,18 +92,25 @@ def smallest_category(products: DataFrame) -> DataFrame:
             .agg(F.min("category").alias("p_category")))
 
 
-def item_facts(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines of known orders with their category and the order's purchase time and month."""
-    known = latest_orders(orders).select(F.col("order_id").alias("o_order_id"), "ordered_at",
-                                         "month")
+def item_facts(orders: DataFrame, items: DataFrame, products: DataFrame,
+               customers: DataFrame | None = None) -> DataFrame:
+    """Lines of known orders with their category and the order's purchase time and month.
+
+    With ``customers``, lines also take the state (``etat``) of their order, which costs no join
+    of its own with the lines.
+    """
+    latest, more = latest_orders(orders), []
+    if customers is not None:
+        latest, more = with_location(latest, customers, orders), ["etat"]
+    known = latest.select(F.col("order_id").alias("o_order_id"), "ordered_at", "month", *more)
     lines = items.join(known, items["order_id"] == known["o_order_id"], "inner")
     cats = smallest_category(products)
-    joined = left_join_hot(lines, cats.withColumnRenamed("p_product_id", "product_id"),
-                           ["product_id"], items)
+    joined = left_join_spread(lines, cats.withColumnRenamed("p_product_id", "product_id"),
+                              "product_id", "order_id", frequent_values(items, "product_id"))
     return joined.select(
         "order_id", "product_id",
         F.coalesce(F.col("p_category"), F.lit("unknown")).alias("category"),
-        "price", "shipping_charges", "total_item_amount", "ordered_at", "month")
+        "price", "shipping_charges", "total_item_amount", "ordered_at", "month", *more)
 
 
 # DuckDB statements of the facts over the raw tables, used as test oracles.

@@ -15,10 +15,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_marts.operators.hotkeys import left_join_hot
 from retail_marts.functions.money import SUM_OF_MONEY, sum_money
 from retail_marts.operators.cleaning import STG_CUSTOMERS_SQL, STG_PAYMENTS_SQL
-from retail_marts.operators.facts import ITEM_FACTS_SQL, ORDER_FACTS_SQL, one_customer_row
+from retail_marts.operators.facts import ITEM_FACTS_SQL, ORDER_FACTS_SQL, with_location
 from retail_marts.operators.ranking import with_ntile
 from retail_marts.operators.rfm import (
     SCORE_BUCKETS,
@@ -256,9 +255,7 @@ def kpi_delivery_lateness(raw_orders: DataFrame, customers: DataFrame) -> DataFr
     latest = (raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id")
               .agg(F.max(record).alias("r"))
               .select("order_id", "r.customer_id", "r.delivered_at", "r.promised"))
-    cust = one_customer_row(customers)
-    located = left_join_hot(latest, cust.withColumnRenamed("c_customer_id", "customer_id"),
-                            ["customer_id"], raw_orders)
+    located = with_location(latest, customers, raw_orders)
     days_late = F.datediff(F.to_date("delivered_at"), F.col("promised"))
     late = F.col("delivered_at").isNotNull() & (days_late > 0)
     delivered = F.count("delivered_at")
@@ -270,23 +267,40 @@ def kpi_delivery_lateness(raw_orders: DataFrame, customers: DataFrame) -> DataFr
         F.avg(F.when(late, days_late)).cast("double").alias("mean_days_late"))
 
 
-def kpi_freight_share(item_facts: DataFrame, order_facts: DataFrame) -> DataFrame:
+def kpi_freight_share(located_items: DataFrame) -> DataFrame:
     """Shipping charges against the item total per customer state and product category.
 
-    Lines of known orders (``item_facts``) take the state of their order
-    (``order_facts``, one row per order, so the join cannot fan out).
+    ``located_items`` are item facts with the state of their order.
     """
-    states = order_facts.select(F.col("order_id").alias("s_order_id"), "etat")
-    located = item_facts.join(states, item_facts["order_id"] == states["s_order_id"], "inner")
     shipping = F.sum("shipping_charges")
     total = F.sum("total_item_amount")
-    return located.groupBy("etat", "category").agg(
+    return located_items.groupBy("etat", "category").agg(
         F.count(F.lit(1)).alias("lines"),
         shipping.cast(SUM_OF_MONEY).alias("shipping"),
         total.cast(SUM_OF_MONEY).alias("item_total"),
         ratio(shipping, total).alias("freight_share"))
 
 
+def kpi_sales_cube(located_items: DataFrame) -> DataFrame:
+    """Sales for every combination of state, category and month, with all subtotals.
+
+    ``located_items`` are item facts with the state of their order. Lines are summed per order and
+    category first. There one row of each order is marked, so that totals over all categories can
+    count orders by a plain sum, and no distinct count runs for each of the eight groupings.
+    """
+    amount = sum_money(F.col("total_item_amount"))
+    sold = (located_items.groupBy("order_id", "etat", "month", "category")
+            .agg(F.count(F.lit(1)).alias("lines"), amount.alias("amount")))
+    own = Window.partitionBy("order_id").orderBy("category")  # at most one row per category
+    marked = sold.withColumn("is_first", (F.row_number().over(own) == 1).cast("bigint"))
+    all_categories = F.grouping("category") == 1
+    return marked.cube("etat", "category", "month").agg(
+        (F.grouping("etat") == 1).alias("all_states"), all_categories.alias("all_categories"),
+        (F.grouping("month") == 1).alias("all_months"), F.sum("lines").alias("lines"),
+        F.when(all_categories, F.sum("is_first")).otherwise(F.count(F.lit(1))).alias("orders"),
+        sum_money(F.col("amount")).alias("item_total"))
+
+
 def kpi_segment_summary(rfm: DataFrame) -> DataFrame:
     """Customers, customer share, monetary total and mean recency per segment."""
     grouped = rfm.groupBy("segment").agg(
@@ -363,6 +377,13 @@ SELECT r.etat, r.revenue, d.mean_days
 FROM r JOIN d ON r.etat = d.etat
 WHERE CAST(r.revenue AS DOUBLE) < (SELECT v FROM mr) AND d.mean_days > (SELECT v FROM md)"""
 
+KPI_SALES_CUBE_SQL = f"""
+SELECT i.etat, i.category, i.month, GROUPING(i.etat) = 1 AS all_states, GROUPING(i.category) = 1 AS all_categories,
+       GROUPING(i.month) = 1 AS all_months, COUNT(*) AS lines, COUNT(DISTINCT i.order_id) AS orders,
+       CAST(SUM(i.total_item_amount) AS DECIMAL(38,2)) AS item_total
+FROM (SELECT f.*, o.etat FROM ({ITEM_FACTS_SQL}) f JOIN ({ORDER_FACTS_SQL}) o ON o.order_id = f.order_id) i
+GROUP BY CUBE (i.etat, i.category, i.month)"""
+
 KPI_TOP_CATEGORIES_SQL = f"""
 WITH g AS (SELECT category, CAST(SUM(total_item_amount) AS DECIMAL(38,2)) AS item_total,
                   COUNT(*) AS lines

@@ -155,23 +155,26 @@ def quality_report(relations: dict[str, DataFrame],
                          failing.alias("should_warn"), failing.alias("should_error"))
 
 
+# Raw amounts that cleaning stores as money; a missing one counts as 0 in the total.
+RAW_AMOUNTS = {
+    "raw_order_items": {"price": "price", "shipping_charges": "shipping_charges",
+                        "total": "coalesce(price, 0D) + coalesce(shipping_charges, 0D)"},
+    "raw_payments": {"payment_value": "payment_value"},
+}
+
+
 def validate_raw_amounts(raw_order_items: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """Raw amounts the money cast would reject (NaN, infinite, or 10^8 and above).
 
     Rows whose amounts are all valid are filtered out before anything is
     expanded, so the check costs one scan of each table.
     """
-    price = F.col("price")
-    shipping = F.col("shipping_charges")
-    total = F.coalesce(price, F.lit(0.0)) + F.coalesce(shipping, F.lit(0.0))
-    item_amounts = [("price", price), ("shipping_charges", shipping), ("total", total)]
-    items = _failing_amounts(raw_order_items, "raw_order_items", item_amounts)
-    payments = _failing_amounts(raw_payments, "raw_payments",
-                                [("payment_value", F.col("payment_value"))])
-    return items.unionByName(payments)
+    return (_failing_amounts(raw_order_items, "raw_order_items")
+            .unionByName(_failing_amounts(raw_payments, "raw_payments")))
 
 
-def _failing_amounts(df: DataFrame, source: str, amounts: list[tuple[str, Column]]) -> DataFrame:
+def _failing_amounts(df: DataFrame, source: str) -> DataFrame:
+    amounts = [(name, F.expr(amount)) for name, amount in RAW_AMOUNTS[source].items()]
     any_bad = reduce(lambda a, b: a | b,
                      [F.coalesce(money_is_invalid(c), F.lit(False)) for _, c in amounts])
     candidates = F.array(*[F.struct(F.lit(n).alias("amount_name"), c.alias("amount"))

@@ -11,12 +11,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.operators import approx, facts, forecast, kpis, purchasing, quality, revenue
+from retail_marts.operators import (
+    approx,
+    baskets,
+    facts,
+    forecast,
+    kpis,
+    locations,
+    purchasing,
+    quality,
+    quarantine,
+    repeat_orders,
+    revenue,
+)
 from retail_marts.plans import refresh
 from retail_marts.plans.models import Models
 from retail_marts.session import default_output_root
 from retail_marts.sources import sinks
-from retail_marts.sources.raw import scan_raw
+from retail_marts.sources.raw import RawTables, scan_raw
 from retail_marts.streaming import ingest, rollups
 from retail_marts.streaming import quality as stream_quality
 
@@ -222,6 +234,10 @@ def _item_facts(m: Models) -> DataFrame:
     return facts.item_facts(m.stg_orders, m.stg_order_items, m.stg_products)
 
 
+def _located_items(m: Models) -> DataFrame:
+    return facts.item_facts(m.stg_orders, m.stg_order_items, m.stg_products, m.stg_customers)
+
+
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order with its location, what it paid and how many payments."""
     return _order_facts(_models(spark, source_dir))
@@ -288,8 +304,12 @@ def kpi_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_freight_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipping charges against the item total per customer state and product category."""
-    m = _models(spark, source_dir)
-    return kpis.kpi_freight_share(_item_facts(m), _order_facts(m))
+    return kpis.kpi_freight_share(_located_items(_models(spark, source_dir)))
+
+
+def kpi_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders and item total per state, category and month, with all subtotals."""
+    return kpis.kpi_sales_cube(_located_items(_models(spark, source_dir)))
 
 
 def kpi_top_categories(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
@@ -344,6 +364,11 @@ def kpi_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.kpi_product_performance(item_facts(spark, source_dir))
 
 
+def kpi_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return baskets.kpi_bought_together(item_facts(spark, source_dir))
+
+
 def kpi_installment_use(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments and their value per payment type and number of installments."""
     return purchasing.kpi_installment_use(scan_raw(spark, source_dir, "raw_payments"))
@@ -360,6 +385,18 @@ def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.reconcile_order_payments(m.stg_orders, m.stg_order_items, m.stg_payments)
 
 
+def predict_repeat_orders(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2023-08-01",
+                          horizon: int = 90) -> DataFrame:
+    """Each customer's chance of ordering in the ``horizon`` days from ``cutoff`` on."""
+    orders = facts.latest_orders(_models(spark, source_dir).stg_orders)
+    return repeat_orders.predict_repeat_orders(orders, cutoff, horizon)
+
+
+def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One clean city, state and label per customer."""
+    return locations.conform_customers(_models(spark, source_dir).stg_customers)
+
+
 # publishing and full builds
 def _tables_root(spark: SparkSession, source_dir: str) -> str:
     return default_output_root(spark, source_dir, "tables")
@@ -396,6 +433,13 @@ def export_marts(spark: SparkSession, source_dir: str, out_dir: str | None = Non
         models.release()
 
 
+def quarantine_failed_rows(spark: SparkSession, source_dir: str, database: str | None = None,
+                           location: str | None = None) -> DataFrame:
+    """Store raw rows that fail a data test apart from the rest; returns the counts per relation."""
+    return quarantine.quarantine_failed_rows(spark, RawTables.read(spark, source_dir),
+                                             location or _tables_root(spark, source_dir), database)
+
+
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
                  out_dir: str | None = None, database: str | None = None,
                  location: str | None = None) -> DataFrame:
@@ -440,13 +484,23 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str |
     return rollups.daily_revenue(spark, root)
 
 
+def _streamed_orders(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    rollups.start_order_changes(spark, source_dir, root, True, max_files_per_trigger).awaitTermination()
+    return rollups.current_orders(spark, root)
+
+
 def stream_monthly_sales(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all arrived order and payment files, then return the current monthly sales."""
     root = state_dir or _stream_root(spark, source_dir, "monthly_sales")
-    rollups.start_monthly_sales(spark, source_dir, root, True,
-                                max_files_per_trigger).awaitTermination()
-    return rollups.monthly_sales(spark, root)
+    return kpis.kpi_monthly_sales(_streamed_orders(spark, source_dir, root, max_files_per_trigger))
+
+
+def stream_kpi_overview(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process all arrived order and payment files, then return the current headline figures."""
+    root = state_dir or _stream_root(spark, source_dir, "kpi_overview")
+    return kpis.kpi_overview(_streamed_orders(spark, source_dir, root, max_files_per_trigger))
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None,

@@ -147,6 +147,11 @@ OUTPUT_DDL: dict[str, str] = {
     "kpi_freight_share": (
         "etat string, category string, lines bigint, shipping decimal(38,2), "
         "item_total decimal(38,2), freight_share double"),
+    "kpi_sales_cube": (
+        "etat string, category string, month date, all_states boolean, all_categories boolean, "
+        "all_months boolean, lines bigint, orders bigint, item_total decimal(38,2)"),
+    "kpi_bought_together": (
+        "product_a string, product_b string, orders bigint, orders_a bigint, orders_b bigint, lift double"),
     "kpi_product_performance": (
         "rank bigint, product_id string, category string, lines bigint, orders bigint, "
         "item_total decimal(38,2), total_share double"),

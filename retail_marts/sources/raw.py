@@ -103,6 +103,11 @@ class RawTables:
             return scan_raw_table(spark, f"{database}.{name}" if database else name, name)
         return cls(*(table(n) for n in RawTables.NAMES.values()), spark=spark)
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "RawTables":
+        """The raw tables without any rows."""
+        return cls(*(spark.createDataFrame([], RAW_SCHEMAS[n]) for n in RawTables.NAMES.values()), spark=spark)
+
     def _get(self, key: str) -> DataFrame:
         if self._frames[key] is None:
             if self._location is None:

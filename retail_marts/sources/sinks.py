@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_marts.session import warehouse_dir
 
@@ -78,6 +79,26 @@ def write_table(df: DataFrame, name: str, database: str | None = None,
     return StoredTable(qualified, path)
 
 
+def write_routed(df: DataFrame, route: str, tables: dict[str, list[str]], name: str,
+                 database: str | None = None, location: str | None = None) -> dict[str, int]:
+    """Write ``df`` in one pass and replace one table per value of the column ``route``.
+
+    ``tables`` gives the columns of each value's table, which is named ``<value>_<name>``. Returns
+    the number of rows stored in each. Like ``write_table``, every build has a folder of its own.
+    """
+    spark = df.sparkSession
+    path = f"{(location or warehouse_dir(spark)).rstrip('/')}/{name}/build-{uuid.uuid4().hex}"
+    df.write.option("compression", "snappy").partitionBy(route).parquet(path)
+    with _switching:
+        for value, columns in tables.items():
+            qualified = table_name(f"{value}_{name}", database)
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.catalog.createTable(qualified, f"{path}/{route}={value}", "parquet",
+                                      StructType([df.schema[c] for c in columns]))
+    stored = spark.read.schema(df.schema).parquet(path).groupBy(route).count().collect()
+    return dict.fromkeys(tables, 0) | {r[route]: r["count"] for r in stored}
+
+
 def write_tables(relations: dict[str, DataFrame], database: str | None = None,
                  location: str | None = None, parallel: int = 4) -> dict[str, StoredTable]:
     """Replace one table per relation, submitting up to ``parallel`` write jobs at a time.

@@ -1,39 +1,28 @@
-"""Revenue rollups kept current while orders and payments arrive as streams.
-
-No row is ever dropped for lateness: there is no watermark, so state is kept
-for every order (Spark's state store, which spills to disk in its RocksDB
-form). Each micro-batch writes only its own change to the rollup, into a
-folder named after the batch id; a batch replayed after a failure rewrites
-its folder, and the current rollup is the sum of all batch changes. The
-change tables are small (one row per day or month touched by a batch).
-
-* Daily revenue is a stream-stream inner join: every order row meets every
-  payment row of its order whichever arrives first, as in the batch rollup.
-* Monthly sales must count each order once, with the order record that the
-  batch ``order_facts`` would pick, and a later record may move an order to
-  another month. A small per-order state (best record so far, payment total),
-  kept in a map per hash bucket of order ids, emits the retraction of the
-  order's old contribution and its new one.
+"""Sales figures kept current while orders and payments arrive as streams.
+
+No row is ever dropped for lateness: there is no watermark, so state is kept for every order
+(in Spark's state store, on local disk in its RocksDB form). Each micro-batch writes its result into
+a folder named after the batch id; a batch replayed after a failure rewrites its folder.
+
+* Daily revenue is a stream-stream inner join: every order row meets every payment row of its order
+  whichever arrives first, as in the batch rollup. A batch writes its change per day, and the
+  current rollup is the sum of all changes.
+* The headline figures and monthly sales must count each order once, with the order record that the
+  batch ``order_facts`` would pick; a later record may change its month or customer. Here a batch
+  writes the orders it touched as they now are. Readers take the last version of each order and
+  apply the batch KPIs to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
-from retail_marts.functions.money import SUM_OF_MONEY
+from retail_marts.functions.money import SUM_OF_MONEY, sum_money
 from retail_marts.operators import cleaning
-from retail_marts.operators.facts import month_start
-from retail_marts.operators.kpis import ratio
+from retail_marts.operators.facts import RECORD_ORDER, month_start
 from retail_marts.schemas import columns
 from retail_marts.streaming.sources import batch_folder, is_directory, raw_stream, start
 
@@ -76,176 +65,43 @@ def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     return changes.groupBy("jour").agg(F.sum("ca").cast(SUM_OF_MONEY).alias("ca"))
 
 
-# monthly sales
-ORDER_EVENT = columns(
-    "order_id string, is_order boolean, delivered_at timestamp_ntz, approved_at timestamp_ntz, "
-    "order_status string, customer_id string, ordered_at timestamp_ntz, month_day int, "
-    "pay_cents bigint")
-ORDER_STATE = columns(
-    "has_order boolean, delivered_ns bigint, approved_ns bigint, order_status string, "
-    "customer_id string, ordered_ns bigint, month_day int, paid_cents bigint, n_payments bigint")
-MONTH_CHANGE = columns("month_day int, cents bigint, orders bigint, paying bigint")
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_NAT = np.iinfo(np.int64).min
-_EMPTY_STATE = (False, None, None, None, None, None, None, 0, 0)
-
-
-def _nanos(column: pd.Series) -> list:
-    """Zone-less timestamps as integer nanoseconds, None for null."""
-    values = column.to_numpy(dtype="datetime64[ns]").astype(np.int64)
-    return [None if v == _NAT else int(v) for v in values]
-
-
-def _texts(column: pd.Series) -> list:
-    return [v if isinstance(v, str) else None for v in column.tolist()]
-
-
-def _record_key(fields: tuple) -> tuple:
-    """Sort key of an order record: greater is preferred, a null field is lowest."""
-    return tuple((0, 0) if v is None else (1, v) for v in fields)
-
+# current orders, for the headline figures and monthly sales
+ORDER_CHANGE = columns(
+    "order_id string, customer_id string, month date, paid decimal(38,2), n_payments bigint, batch_id bigint")
 
-def _contribution(state: tuple) -> tuple | None:
-    has_order, _, _, _, _, _, month_day, cents, n_payments = state
-    if not has_order or month_day is None:
-        return None
-    return month_day, cents, 1, 1 if n_payments > 0 else 0
 
-
-def fold_order(state: tuple, pdf: pd.DataFrame) -> tuple:
-    """The order state after folding in new rows of one order id (records and payments)."""
-    has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments = state
-    best = _record_key((d_ns, a_ns, status, customer, o_ns)) if has_order else None
-    is_order = pdf["is_order"].to_numpy(dtype=bool)
-    pay_cents = pdf["pay_cents"].to_numpy(dtype="float64")
-    cents += int(np.nansum(pay_cents[~is_order]))
-    n_payments += int((~is_order).sum())
-    if is_order.any():
-        records = zip(is_order, _nanos(pdf["delivered_at"]), _nanos(pdf["approved_at"]),
-                      _texts(pdf["order_status"]), _texts(pdf["customer_id"]),
-                      _nanos(pdf["ordered_at"]), pdf["month_day"].to_numpy(dtype="float64"))
-        for flag, d, a, st, cu, o, md in records:
-            if not flag:
-                continue
-            candidate = _record_key((d, a, st, cu, o))
-            if best is None or candidate > best:
-                best, has_order = candidate, True
-                d_ns, a_ns, status, customer, o_ns = d, a, st, cu, o
-                month_day = None if np.isnan(md) else int(md)
-    return has_order, d_ns, a_ns, status, customer, o_ns, month_day, cents, n_payments
-
-
-class OrderMonthState(StatefulProcessor):
-    """Per order id (held in a map inside its hash bucket): the best record and payment total.
-
-    Each call handles all new rows of one bucket in a micro-batch, folds them
-    into the touched orders' states and emits the bucket's month changes
-    (retraction of an order's old contribution, addition of its new one),
-    already summed per month.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.orders = handle.getMapState("orders", "order_id string", ORDER_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        changes: dict[int, list[int]] = {}
-        for pdf in rows:
-            for order_id, part in pdf.groupby("order_id", sort=False):
-                before_state = tuple(self.orders.getValue((order_id,)) or _EMPTY_STATE)
-                after_state = fold_order(before_state, part)
-                self.orders.updateValue((order_id,), after_state)
-                before, after = _contribution(before_state), _contribution(after_state)
-                if before == after:
-                    continue
-                for sign, contribution in ((-1, before), (1, after)):
-                    if contribution is not None:
-                        total = changes.setdefault(contribution[0], [0, 0, 0])
-                        for i in range(3):
-                            total[i] += sign * contribution[i + 1]
-        if changes:
-            months = list(changes)
-            yield pd.DataFrame({
-                "month_day": np.array(months, dtype=np.int32),
-                "cents": np.array([changes[m][0] for m in months], dtype=np.int64),
-                "orders": np.array([changes[m][1] for m in months], dtype=np.int64),
-                "paying": np.array([changes[m][2] for m in months], dtype=np.int64)})
-
-    def close(self) -> None:
-        pass
-
-
-def order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Order records and payments of known (non-null) order ids as one event stream."""
-    o = orders.select(
-        "order_id", F.lit(True).alias("is_order"), "delivered_at", "approved_at", "order_status",
-        "customer_id", "ordered_at",
-        F.unix_date(month_start("ordered_at")).cast("int").alias("month_day"),
-        F.lit(None).cast("bigint").alias("pay_cents"))
-    p = payments.select(
-        "order_id", F.lit(False).alias("is_order"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_EVENT.fields[2:7]],
-        F.lit(None).cast("int").alias("month_day"),
-        (F.col("payment") * F.lit(100)).cast("bigint").alias("pay_cents"))
-    return o.unionByName(p).where(F.col("order_id").isNotNull())
-
-
-def start_monthly_sales(spark: SparkSession, source: str, state_dir: str, once: bool = True,
+def start_order_changes(spark: SparkSession, source: str, state_dir: str, once: bool = True,
                         max_files_per_trigger: int | None = None,
-                        processing_time: str | None = None,
-                        buckets: int = 1024) -> StreamingQuery:
-    """Start the query that keeps ``monthly_sales(spark, state_dir)`` current.
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Start the query that keeps ``current_orders(spark, state_dir)`` current.
 
-    Order ids are spread over ``buckets`` hash buckets, the grouping key of
-    the state; the number must stay the same for the life of ``state_dir``.
+    Order records and payments form one stream of rows. Its state is, per order id, the record that
+    the batch facts would pick and what was paid, whichever came first.
     """
     orders = cleaning.stg_orders(raw_stream(spark, source, "raw_orders", max_files_per_trigger))
-    payments = cleaning.stg_payments(
-        raw_stream(spark, source, "raw_payments", max_files_per_trigger))
-    events = order_events(orders, payments).withColumn(
-        "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
-    changes = events.groupBy("bucket").transformWithStateInPandas(
-        OrderMonthState(), MONTH_CHANGE, "Append", "None")
+    payments = cleaning.stg_payments(raw_stream(spark, source, "raw_payments", max_files_per_trigger))
+    rows = (orders.select("order_id", F.struct(*RECORD_ORDER).alias("record"))
+            .unionByName(payments.select("order_id", "payment"), allowMissingColumns=True))
+    state = rows.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("record").alias("record"), sum_money(F.col("payment")).alias("paid"),
+        F.count("payment").alias("n_payments"))
     changes_root = f"{state_dir.rstrip('/')}/changes"
 
     def write_change(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("month_day")
-         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("cents", "orders", "paying")])
+        (batch.where(F.col("record").isNotNull())  # payments wait in the state for their order
+         .select("order_id", "record.customer_id", month_start("record.ordered_at").alias("month"), "paid",
+                 "n_payments")
          .write.mode("overwrite").parquet(batch_folder(changes_root, batch_id)))
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(write_change)
-    with rocksdb_state_store(spark):
-        return start(writer, f"{state_dir.rstrip('/')}/checkpoint", once, processing_time)
+    writer = state.writeStream.outputMode("update").foreachBatch(write_change)
+    return start(writer, f"{state_dir.rstrip('/')}/checkpoint", once, processing_time)
 
 
-@contextmanager
-def rocksdb_state_store(spark: SparkSession):
-    """Start queries with the RocksDB state store, which map state needs; restore afterwards.
+def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row per order as last written: customer_id, month, paid and n_payments.
 
-    A started query keeps the store it began with (it is recorded in its
-    checkpoint), so other queries of the session are not affected.
+    Every batch writes its touched orders anew, so a changed customer or month replaces the old one.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB_PROVIDER)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
-def monthly_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current monthly sales: month, revenue, orders, aov."""
-    changes = read_changes(spark, f"{state_dir.rstrip('/')}/changes", MONTH_CHANGE)
-    totals = changes.groupBy("month_day").agg(
-        *[F.sum(c).alias(c) for c in ("cents", "orders", "paying")])
-    revenue = (F.col("cents").cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast(SUM_OF_MONEY)
-    return (totals.where(F.col("orders") > 0)
-            .select(F.date_from_unix_date("month_day").alias("month"),
-                    revenue.alias("revenue"),
-                    F.col("orders").cast("bigint").alias("orders"),
-                    ratio(revenue, F.col("paying")).alias("aov")))
+    changes = read_changes(spark, f"{state_dir.rstrip('/')}/changes", ORDER_CHANGE)
+    last = F.max(F.struct("batch_id", "customer_id", "month", "paid", "n_payments")).alias("last")
+    return changes.groupBy("order_id").agg(last).select("order_id", "last.*").drop("batch_id")

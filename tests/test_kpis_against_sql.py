@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.operators import facts, kpis, purchasing, quality
+from retail_marts.operators import baskets, facts, kpis, purchasing, quality
 from retail_marts.plans import jobs
 from retail_marts.schemas import output_schema
 
@@ -26,6 +26,8 @@ CASES = {
     "kpi_underperforming_states": kpis.KPI_UNDERPERFORMING_STATES_SQL,
     "kpi_delivery_lateness": kpis.KPI_DELIVERY_LATENESS_SQL,
     "kpi_freight_share": kpis.KPI_FREIGHT_SHARE_SQL,
+    "kpi_sales_cube": kpis.KPI_SALES_CUBE_SQL,
+    "kpi_bought_together": baskets.KPI_BOUGHT_TOGETHER_SQL,
     "kpi_top_categories": kpis.KPI_TOP_CATEGORIES_SQL,
     "kpi_price_vs_demand": kpis.KPI_PRICE_VS_DEMAND_SQL,
     "kpi_category_trend": kpis.KPI_CATEGORY_TREND_SQL,

@@ -53,7 +53,7 @@ def test_publish_views_writes_nothing(spark):
     checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     before = _files_under(warehouse) | _files_under(checkpoints)
     jobs.publish_views(spark, data_dir("odd")).collect()
-    assert (_files_under(warehouse) | _files_under(checkpoints)) == before
+    assert _files_under(warehouse) | _files_under(checkpoints) <= before  # Spark may clean old files up meanwhile
 
 
 def test_materialize_marts_replaces_tables(spark):

@@ -6,6 +6,7 @@ over the complete tables, with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -15,7 +16,7 @@ import pytest
 
 from retail_marts.operators import quality
 from retail_marts.plans import jobs
-from retail_marts.schemas import RAW_TABLES
+from retail_marts.schemas import RAW_SCHEMAS, RAW_TABLES
 from retail_marts.streaming import ingest, rollups
 
 from conftest import assert_same_rows, data_dir
@@ -89,19 +90,44 @@ def test_daily_revenue_after_stop_and_restart(spark, arriving):
     assert_same_rows(result, _rows(expected))
 
 
-def test_monthly_sales_counts_each_order_once(spark, arriving):
+@pytest.mark.parametrize("figures", ["monthly_sales", "kpi_overview"])
+def test_sales_figures_count_each_order_once(spark, arriving, figures):
     target, wave = arriving
-    state = tempfile.mkdtemp(prefix="monthly-state-")
+    state = tempfile.mkdtemp(prefix="orders-state-")
+    job = getattr(jobs, f"stream_{figures}")
     wave(True)
-    jobs.stream_monthly_sales(spark, target, state, max_files_per_trigger=1)
+    job(spark, target, state, max_files_per_trigger=1)
     wave(False)
-    result = jobs.stream_monthly_sales(spark, target, state, max_files_per_trigger=1)
-    expected = jobs.kpi_monthly_sales(spark, data_dir("odd"))
+    result = job(spark, target, state, max_files_per_trigger=1)
+    expected = getattr(jobs, "kpi_monthly_sales" if figures == "monthly_sales" else figures)(spark, data_dir("odd"))
     assert [(f.name, f.dataType) for f in result.schema] == \
         [(f.name, f.dataType) for f in expected.schema]
     assert_same_rows(result, _rows(expected))
 
 
+def test_overview_takes_a_changed_customer_back(spark):
+    target, state = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="overview-state-")
+    day = dt.datetime(2023, 5, 1)
+
+    def arrive(name, rows):
+        frame = spark.createDataFrame([(*r, *[None] * (len(RAW_SCHEMAS[name]) - len(r))) for r in rows], RAW_SCHEMAS[name])
+        frame.write.mode("append").parquet(f"{target}/{name}.parquet")
+
+    def figures():
+        return [(float(r.revenue), r.orders, r.customers, r.aov) for r in
+                jobs.stream_kpi_overview(spark, target, state).collect()]
+
+    arrive("raw_orders", [])
+    arrive("raw_payments", [])
+    assert figures() == [(0.0, 0, 0, None)]
+    arrive("raw_payments", [("late", 1, "boleto", 1, 5.0), ("never", 1, "boleto", 1, 99.0)])
+    arrive("raw_orders", [("a", "ann", "shipped", day), ("b", "bob", "shipped", day)])
+    assert figures() == [(0.0, 2, 2, None)]
+    arrive("raw_orders", [("a", "bob", "shipped", day, None, day), ("late", "bob", "shipped", day)])
+    assert figures() == [(5.0, 3, 1, 5.0)]
+    assert figures() == [(5.0, 3, 1, 5.0)]
+
+
 def test_quality_counts_match_batch_report(spark, arriving):
     target, wave = arriving
     state = tempfile.mkdtemp(prefix="quality-state-")
