@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +58,15 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.large_string())
+        self.known = np.zeros(0, np.int64)  # sorted 64-bit hashes of the known pieces
+        self.place = np.zeros(0, np.int64)  # where each one's ids are
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
         return flat, counts
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -96,13 +98,19 @@ class PieceEncoder:
             codes = coded.indices.to_numpy()
         if len(self.known) + len(distinct) > self.max_pieces:
             self._forget()
-        where = pc.index_in(distinct, value_set=self.known)
-        missing = distinct.filter(where.is_null())
-        where = where.fill_null(-1).to_numpy().astype(np.int64)
-        where[where < 0] = len(self.known) + np.arange(len(missing))
-        if len(missing):
-            ids, sizes = self._encode(missing.to_pylist())
-            self.known = pa.concat_arrays([self.known, missing])
+        distinct = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, 0)[at] != hashes
+        new |= at == len(self.known)
+        where = np.append(self.place, 0)[at]
+        if new.any():
+            missing = np.flatnonzero(new)
+            missing = missing[np.argsort(hashes[missing])]
+            ids, sizes = self._encode(distinct[missing].tolist())
+            where[missing] = len(self.known) + np.arange(len(missing))
+            self.place = np.insert(self.place, at[missing], where[missing])
+            self.known = np.insert(self.known, at[missing], hashes[missing])
             self.ids = np.concatenate([self.ids, ids])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         return where[codes], counts
