@@ -1,10 +1,12 @@
 """Mixing sources to target weights by entropy balancing, in DataFrame operations only.
 
-Each source has a target number of words. Entropy balancing looks for document rates that meet
-the targets and stay as close as possible, in relative entropy over words, to taking each word
-once. The dual of that problem has one multiplier per source, and the rate of a document is the
-exponential of its source's multiplier, so long and short documents are treated alike. Newton
-steps run for all sources at once, on word totals that Spark sums over all documents.
+Each source has a target number of words. Entropy balancing looks for document rates that meet it
+and stay as close as possible, in relative entropy, to taking each document once, with at most
+``most`` copies. The dual of that problem has one multiplier per source, and a document's rate is
+the exponential of multiplier times size: long documents are taken more often where words are
+short, and less often where there are too many. Newton steps find all multipliers at once. Each
+step sums over the sizes of all documents, and falls back to halving the bracketed range where it
+would leave it.
 
 Rates become whole copies. Each document gets the rate rounded down, and some get one more.
 How many do is settled per source and document size, from the largest size down, then corrected
@@ -14,12 +16,15 @@ see one row per distinct size, however many documents a source has.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.llm.common import stored, whole_text
 
-NEWTON_STEPS = 60
+MOST_STEPS = 60  # about ten are needed
+FAR = 1e9  # no multiplier lies beyond
 CORRECTIONS = 4
 BUCKETS = 1024  # parts that the documents of one source and size are dealt into
 
@@ -57,13 +62,39 @@ def source_targets(sources: DataFrame, weights: list[float], share: float, most:
             .select(*_SOURCE, "source_size", "target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """exp(multiplier) of a source: Newton steps on the dual, size * exp(m) - target * m."""
-    def step(m: Column, _: Column) -> Column:
-        return m - (size * F.exp(m) - target) / (size * F.exp(m))
+def balanced_rates(sizes: DataFrame, most: float) -> DataFrame:
+    """Add ``rate`` to rows (no_source, source, size, n, source_size, target).
 
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when((size > 0) & (target > 0), F.round(F.exp(multiplier), 9)).otherwise(F.lit(0.0))
+    The rates of a source sum to its target: n * size * rate, with rate = exp(multiplier * size),
+    ``most`` at most. A target at its limit takes every document ``most`` times, a target of 0 none.
+    """
+    unit = F.col("size") * F.col("documents") / F.col("source_size")  # size in mean sizes of the source
+    tilt = F.exp(F.least(F.col("multiplier") * unit, F.lit(math.log(most))))
+    sources = (sizes.groupBy(*_SOURCE, "source_size", "target").agg(F.sum("n").alias("documents"))
+               .where((F.col("target") > 0) & (F.col("target") < F.col("source_size") * most * (1 - 1e-12))))
+    steps = sources.select("*", F.lit(0.0).alias("multiplier"), F.lit(-FAR).alias("low"), F.lit(FAR).alias("high"))
+    words = F.col("n") * F.col("size") * tilt
+    for _ in range(MOST_STEPS):
+        taken = (sizes.select(*_SOURCE, "size", "n").join(steps, _SOURCE).groupBy(*_SOURCE)
+                 .agg(F.sum(words).alias("words"), F.sum(F.when(tilt < most, words * unit)).alias("slope")))
+        gap = F.col("target") - F.col("words")
+        newton = F.col("multiplier") + F.try_divide(gap, "slope")
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        solved = F.abs(gap) <= F.greatest(F.lit(0.5), F.col("target") * 1e-9)
+        steps = stored(
+            steps.join(taken, _SOURCE).withColumn("low", F.when(gap > 0, F.col("multiplier")).otherwise(F.col("low")))
+            .withColumn("high", F.when(gap < 0, F.col("multiplier")).otherwise(F.col("high")))
+            .withColumn("solved", solved)
+            .withColumn("multiplier", F.when(solved, F.col("multiplier")).when(inside, newton)
+                        .otherwise((F.col("low") + F.col("high")) / 2))
+            .drop("words", "slope"))
+        if not steps.where("NOT solved").limit(1).count():
+            break
+        steps = steps.drop("solved")
+    at_limit = F.when(F.col("target") > 0, F.lit(float(most))).otherwise(F.lit(0.0))
+    rate = F.when(F.col("multiplier").isNull(), at_limit).otherwise(F.round(tilt, 9))
+    return (sizes.join(steps.select(*_SOURCE, "documents", "multiplier"), _SOURCE, "left")
+            .withColumn("rate", rate).drop("documents", "multiplier"))
 
 
 def _extra_copies(sizes: DataFrame) -> DataFrame:
@@ -71,9 +102,9 @@ def _extra_copies(sizes: DataFrame) -> DataFrame:
     of_source = Window.partitionBy(*_SOURCE)
     up_to = of_source.orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, 0)
     part = F.col("rate") - F.col("copies")
-    upto = F.sum("n").over(up_to)
-    sizes = sizes.withColumn("extra", (F.floor(part * upto + 0.5)
-                                       - F.floor(part * (upto - F.col("n")) + 0.5)).cast("long"))
+    share = F.col("n") * part
+    upto = F.sum(share).over(up_to)
+    sizes = sizes.withColumn("extra", F.least("n", (F.floor(upto + 0.5) - F.floor(upto - share + 0.5)).cast("long")))
     for _ in range(CORRECTIONS):
         gap = F.col("target") - F.sum(F.col("size") * (F.col("n") * F.col("copies") + F.col("extra"))
                                       ).over(of_source)
@@ -94,7 +125,7 @@ def mix_sources(docs: DataFrame, columns: list[str], weights: list[float], share
     target, copies.
 
     ``share`` and ``most`` are as in ``source_targets``; no row gets more than ``most`` copies. A
-    null or empty text has size 0 and takes part at its source's rate. Rows with the same id are
+    null or empty text has size 0 and is taken once, unless its source is taken fully or not at all. Rows with the same id are
     separate documents. The same rows give the same mix again.
     """
     rows = docs.select(
@@ -106,9 +137,8 @@ def mix_sources(docs: DataFrame, columns: list[str], weights: list[float], share
     dealt = stored(rows.groupBy(*cell, "bucket").agg(F.count(F.lit(1)).alias("in_bucket")))
     sizes = dealt.groupBy(*cell).agg(F.sum("in_bucket").alias("n"))
     sources = sizes.groupBy(*_SOURCE).agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    rates = source_targets(sources, weights, share, most).withColumn(
-        "rate", F.least(F.lit(float(most)), balanced_rate(F.col("source_size"), F.col("target"))))
-    sizes = _extra_copies(sizes.join(rates, _SOURCE).withColumn("copies", F.floor("rate")))
+    sizes = stored(sizes.join(source_targets(sources, weights, share, most), _SOURCE))
+    sizes = _extra_copies(balanced_rates(sizes, float(most)).withColumn("copies", F.floor("rate")))
     earlier = (Window.partitionBy(*cell).orderBy("bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     chosen = (dealt.join(sizes, cell)
