@@ -11,10 +11,14 @@ searched in windows as long as an item:
    hash tables; ``WALKS`` * ``SAMPLES`` repetitions reach the target recall.
 3. Items found that way are aligned with the text around the window, and the exact edit distance
    decides.
+
+Items of fewer than ``SHORTEST`` words must stand in a text word for word. Those of fewer than
+``SHORTEST_PART`` words occur in any prose, so they only match a text that holds nothing else.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
@@ -30,11 +34,11 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from retail_marts.llm.common import slices_by_bytes, whole_text
 
 EDITS = 0.2  # allowed edit distance as a share of the item's words
-SHORTEST = 8  # items with fewer words cannot be told from common phrases and are not searched
+SHORTEST, SHORTEST_PART = 8, 4
 WALKS, SAMPLES, PLACES = 8, 4, 2
 BLOCK_BYTES = 4 << 20  # item text that is searched for in one go
+WINDOW_WORDS = 4_000_000  # words of all windows looked up in one go
 SLICE_BYTES = 4 << 20
-PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
 
 MATCHES = ArrayType(StructType([StructField("item_id", LongType()), StructField("distance", IntegerType())]))
 
@@ -42,7 +46,11 @@ MATCHES = ArrayType(StructType([StructField("item_id", LongType()), StructField(
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Words in lower case, without ASCII punctuation around them."""
     lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
-    return type(lists).from_arrays(lists.offsets, pc.utf8_trim(lists.values, characters=PUNCTUATION))
+    return type(lists).from_arrays(lists.offsets, pc.utf8_trim(lists.values, characters=string.punctuation))
+
+
+def allowed_edits(length: int) -> int:
+    return int(EDITS * length) if length >= SHORTEST else 0
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
@@ -70,33 +78,37 @@ def window_starts(pairs: np.ndarray, length: int, needed: int) -> np.ndarray:
 class ItemIndex:
     """Hash tables over the items of one block. Word code 0 stands for words in no item."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     items: list[np.ndarray]
     vocabulary: pa.Array
     pairs: np.ndarray
     of_length: dict[int, np.ndarray]
-    moves: np.ndarray
+    steps: np.ndarray
     places: np.ndarray
     tables: dict[int, tuple[np.ndarray, np.ndarray]]
+    whole: dict[bytes, list[int]]
 
     @staticmethod
-    def build(ids: list[int], texts: list[str]) -> ItemIndex:
+    def build(ids: list[int | None], texts: list[str]) -> ItemIndex:
         lists = split_words(pa.array(texts, pa.string()))
         coded = lists.values.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64) + 1
-        items = np.split(codes, lists.offsets.to_numpy()[1:-1])
-        long = [i for i, words in enumerate(items) if len(words) >= SHORTEST]
-        ids, items = np.array([ids[i] for i in long], np.int64), [items[i] for i in long]
+        blank = (pc.index(coded.dictionary, "").as_py() + 1) or -1  # a word of punctuation only
+        items = [w if (w != blank).any() else w[:0] for w in np.split(codes, lists.offsets.to_numpy()[1:-1])]
+        parts = [w for w in items if len(w) >= SHORTEST_PART]
+        whole: dict[bytes, list[int]] = {}
+        for i, w in enumerate(items):
+            if 0 < len(w) < SHORTEST_PART:
+                whole.setdefault(w.tobytes(), []).append(i)
         size = len(coded.dictionary) + 1
-        pairs = np.unique(np.concatenate([w[:-1] * size + w[1:] for w in items] or [codes[:0]]))
-        of_length = {n: np.zeros(len(pairs), bool) for n in {len(w) for w in items}}
-        for w in items:
+        pairs = np.unique(np.concatenate([w[:-1] * size + w[1:] for w in parts] or [codes[:0]]))
+        of_length = {n: np.zeros(len(pairs), bool) for n in {len(w) for w in parts}}
+        for w in parts:
             of_length[len(w)][np.searchsorted(pairs, w[:-1] * size + w[1:])] = True
         rng = np.random.default_rng(11)
-        longest = max(map(len, items), default=1)
-        moves = rng.integers(0, 2, (WALKS, 3 * longest, size), dtype=np.uint8)
+        steps = rng.integers(1 << 63, size=(WALKS, size), dtype=np.uint64)  # one random bit for each of 63 steps
         places = rng.random((WALKS, SAMPLES, PLACES))
-        index = ItemIndex(ids, items, coded.dictionary, pairs, of_length, moves, places, {})
+        index = ItemIndex(ids, items, coded.dictionary, pairs, of_length, steps, places, {}, whole)
         for length in of_length:
             same = np.array([i for i, w in enumerate(items) if len(w) == length])
             keys = index.samples(np.stack([items[i] for i in same]))
@@ -116,7 +128,8 @@ class ItemIndex:
                 word = padded[rows, at]
                 if step in wanted:
                     seen[step] = word
-                at = np.minimum(at + self.moves[walk, step, word], length)
+                move = (self.steps[walk, word] >> np.uint64(step % 63)) & np.uint64(1)
+                at = np.minimum(at + move.astype(np.int64), length)
             for k, steps in enumerate(wanted):
                 key = np.full(n, walk * SAMPLES + k, np.uint64)
                 for step in steps:
@@ -141,9 +154,9 @@ class ItemIndex:
         words, owner = np.append(words, np.zeros(beyond, np.int64)), np.append(owner, np.full(beyond, -1))
         found: dict[tuple[int, int], list[int]] = {}
         for length, (keys, items) in self.tables.items():
-            needed = length - 1 - 2 * int(EDITS * length)
+            needed = length - 1 - 2 * allowed_edits(length)
             starts = window_starts(known[self.of_length[length][pair]], length, needed)
-            for at in np.array_split(starts, len(starts) // 50_000 + 1):
+            for at in np.array_split(starts, len(starts) * length // WINDOW_WORDS + 1):
                 window = at[:, None] + np.arange(length)
                 inside = owner[at][:, None] == owner[window]
                 sampled = self.samples(np.where(inside, words[window], 0)).ravel()
@@ -160,9 +173,13 @@ class ItemIndex:
                 a = max(offsets[text], near[0] - length)
                 b = min(offsets[text + 1], near[-1] + 2 * length)
                 best = min(best, edit_distance_within(self.items[item], words[a:b]))
-            if best <= int(EDITS * length):
-                result[text].append({"item_id": int(self.ids[item]), "distance": best})
-        return [sorted(r, key=lambda m: m["item_id"]) for r in result]
+            if best <= allowed_edits(length):
+                result[text].append({"item_id": self.ids[item], "distance": best})
+        if self.whole:
+            for text in np.flatnonzero(np.diff(offsets) < SHORTEST_PART).tolist():
+                same = self.whole.get(words[offsets[text]:offsets[text + 1]].tobytes(), [])
+                result[text] += [{"item_id": self.ids[item], "distance": 0} for item in same]
+        return [sorted(r, key=lambda m: (m["item_id"] is None, m["item_id"])) for r in result]
 
 
 def _finder(index: Broadcast) -> Callable[[Column], Column]:
@@ -180,16 +197,16 @@ def item_finder(benchmark: DataFrame) -> Callable[[Column], Column]:
     """A column function: the benchmark items in a text, as an array of (item_id, distance).
 
     Items are searched in blocks of about ``BLOCK_BYTES``, whose hash tables are broadcast one by
-    one, so any number of items works. Null, empty and very short items match nothing, and no
-    item matches a null or empty text. Repeated items are reported by each of their ids.
+    one. Null and empty items match nothing, and no item matches a null or empty text. Repeated items
+    are reported by each of their ids, and an item without an id by a null.
     """
     spark = benchmark.sparkSession
-    items = benchmark.select("item_id", whole_text().alias("text")).where("item_id IS NOT NULL")
+    items = benchmark.select("item_id", whole_text().alias("text"))
     volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = ceil(volume / BLOCK_BYTES) or 1
     finders = []
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         shared = spark.sparkContext.broadcast(ItemIndex.build([r.item_id for r in own], [r.text for r in own]))
 
         finders.append(_finder(shared))
