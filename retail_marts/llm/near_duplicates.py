@@ -162,12 +162,12 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per entry of a candidate group: its verified links here and the lowest entry it is linked with."""
     for table, first in whole_groups(batches, ["component", "low", "high"]):
         entries, blocks = table["entry"].to_numpy(), table["block"].to_numpy()
-        across = table["low"].to_numpy() != table["high"].to_numpy()
+        across, variants = table["low"].to_numpy() != table["high"].to_numpy(), table["variants"].to_numpy()
         out_entry, out_links, out_root = [], [], []
         for start, stop in zip(first, np.append(first[1:], len(table))):
             entry, place = np.unique(entries[start:stop], return_index=True)
-            texts = table["text"].slice(start, stop - start).take(place).combine_chunks()
-            sets = list(ngram_sets(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts))
+            whole = table["text"].slice(start, stop - start).take(place).combine_chunks()
+            sets = list(ngram_sets(whole.chunk(0) if isinstance(whole, pa.ChunkedArray) else whole))
             a, b = similar_pairs(sets)
             if across[start]:
                 block = blocks[start:stop][place]
@@ -175,7 +175,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             forest = Forest(len(entry))
             forest.join(a, b)
             out_entry.append(entry)
-            out_links.append(np.bincount(a, minlength=len(entry)) + np.bincount(b, minlength=len(entry)))
+            texts = variants[start:stop][place]
+            out_links.append((np.bincount(a, texts[b], len(entry)) + np.bincount(b, texts[a], len(entry))).astype(int))
             out_root.append(entry[forest.flatten()])
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (out_entry, out_links, out_root)],
                                          ["entry", "links", "root"])
@@ -200,6 +201,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min_by(F.struct("doc_id", "text_key", "signature", "bands"), "row").alias("one"),
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("lowest")))
 
+    # Different texts with equal sets, such as the same words in capitals, are linked to each other too.
+    variants = (signed.select("ngram_key", "text_key").distinct().groupBy("ngram_key")
+                .agg(F.count(F.lit(1)).alias("variants")).where("variants > 1"))
+
     banded = stored(entries.select("entry", F.explode("one.bands").alias("band")))
     crowded = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = (left_join_hot(banded, crowded, ["band"]).where("size IS NOT NULL")
@@ -212,10 +217,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .unionByName(grouped.select(F.col("component").alias("entry"), "component").distinct()))
     sized = left_join_hot(members, members.groupBy("component").agg(F.count(F.lit(1)).alias("size")),
                           ["component"])
-    wanted = sized.join(entries.select("entry", "one.doc_id", "one.text_key"), "entry")
+    wanted = (sized.join(entries.select("entry", "ngram_key", "one.doc_id", "one.text_key"), "entry")
+              .join(variants, "ngram_key", "left").withColumn("variants", F.coalesce("variants", F.lit(1))))
     texts = docs.select(F.col("doc_id").alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     found = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    verified = stored(by_block_pairs(found.select("entry", "component", "size", "text"),
+    verified = stored(by_block_pairs(found.select("entry", "component", "size", "text", "variants"),
                                      "component", "size", "entry")
                       .mapInArrow(_verify, "entry long, links long, root long"))
     classes = components(verified.where("root < entry").select(F.col("entry").alias("node"),
@@ -223,9 +229,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     links = verified.groupBy("entry").agg(F.sum("links").alias("links"))
     placed = stored(entries.join(classes.withColumnRenamed("node", "entry"), "entry", "left")
-                    .join(links, "entry", "left")
-                    .select("ngram_key", F.coalesce("component", "entry").alias("class"),
-                            F.coalesce("links", F.lit(0)).alias("links"), "copies", "lowest"))
+                    .join(links, "entry", "left").join(variants, "ngram_key", "left")
+                    .select("ngram_key", F.coalesce("component", "entry").alias("class"), "copies", "lowest",
+                            (F.coalesce("links", F.lit(0)) + F.coalesce("variants", F.lit(1)) - 1).alias("links")))
     heads = placed.groupBy("class").agg(F.min("lowest").alias("head"), F.sum("copies").alias("class_size"))
     by_key = left_join_hot(placed.select("ngram_key", "class", "links"), heads, ["class"])
     alone = F.col("head").isNull()

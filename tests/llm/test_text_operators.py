@@ -8,13 +8,14 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_similar
-from retail_marts.llm.decontamination import leaked_items
+from retail_marts.llm.decontamination import ItemIndex, allowed_edits, edit_distance_within, leaked_items
 from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.line_dedup import remove_repeated_lines
-from retail_marts.llm.mixing import mix_sources
+from retail_marts.llm.mixing import balanced_rates, mix_sources
 from retail_marts.llm.near_duplicates import near_duplicates
 from retail_marts.llm.token_counts import token_counts
 from retail_marts.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -55,6 +56,25 @@ def test_near_duplicates_in_a_group_larger_than_a_block(spark, monkeypatch):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_links_equal_a_comparison_of_all_texts(spark):
+    rng, texts = np.random.default_rng(12), []
+    for group in range(6):
+        base = words(100 + group, 60)
+        for _ in range(8):
+            own = list(base)
+            for at in rng.integers(0, 60, rng.integers(0, 4)):
+                own[at] = "new"
+            texts.append(" ".join(own))
+    texts += [texts[0].upper(), texts[0].replace(" ", "  "), texts[9].title(), texts[9], "", None, "few words"]
+    got = near_duplicates(frame(spark, list(enumerate(texts)))).collect()
+    lower = [(t or "").lower().split() for t in texts]
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in lower]
+    for r in got:
+        own = sets[r.doc_id]
+        similar = {t for t, s in zip(texts, sets) if own and len(own & s) >= 0.8 * len(own | s)}
+        assert r.links == len(similar - {texts[r.doc_id]}), r.doc_id
+
+
 def test_one_of_similar_stays_and_all_blank_texts(spark):
     text = " ".join(words(8, 40))
     rows = [(None, ""), (None, ""), (None, None), (1, " "), (1, " "), (2, text), (2, text), (3, text)]
@@ -67,12 +87,41 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark):
     edited = [*item[:5], "changed", *item[6:15], *item[16:], "more"]
     rows = [(1, " ".join([*words(4, 50), *item, *words(5, 9)])), (2, " ".join(edited)), (3, " ".join(words(6, 90))),
             (4, None), (5, ""), (6, " ".join(item[:12]))]
-    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
-    got = sorted(tuple(r) for r in leaked_items(frame(spark, rows), bench).collect())
-    assert got == [(1, 7, 0), (2, 7, 2)]
+    rows += [(7, "It was: the one short question."), (8, "Which?"), (9, "Which one")]
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "the one short question"), (None, "which")],
+                                  "item_id long, text string")
+    got = sorted(leaked_items(frame(spark, rows), bench).collect(), key=lambda r: r.doc_id)
+    assert [tuple(r) for r in got] == [(1, 7, 0), (2, 7, 2), (7, 9, 0), (8, None, 0)]
     assert leaked_items(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_nearly_all_edited_items_are_found(spark):
+    rng = np.random.default_rng(5)
+    items = [words(200 + i, int(n)) for i, n in enumerate(rng.integers(8, 200, 150))]
+    rows, near = [], set()
+    for i, item in enumerate(items):
+        edited = list(item)
+        for _ in range(int(rng.uniform(0, 0.25) * len(item))):
+            at = int(rng.integers(len(edited)))
+            edited[at:at + int(rng.integers(0, 2))] = ["edit"] * int(rng.integers(0, 2))
+        text = [*words(900 + i, 40), *edited, *words(700 + i, 40)]
+        rows.append((i, " ".join(text)))
+        codes = {w: n for n, w in enumerate({*item, *text})}
+        distance = edit_distance_within(*(np.array([codes[w] for w in part]) for part in (item, text)))
+        if distance <= allowed_edits(len(item)):
+            near.add((i, i, distance))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {tuple(r) for r in leaked_items(frame(spark, rows), bench).collect()}
+    assert got <= near and len(got) >= 0.9 * len(near) > 80
+
+
+def test_index_of_a_very_long_item_stays_small():
+    item = " ".join(words(31, 20_000))
+    index = ItemIndex.build([1], [item])
+    assert index.steps.nbytes + sum(x.nbytes for x in index.of_length.values()) < 20 * len(item)
+    assert index.find(pa.array([f"before {item} after", "before"])) == [[{"item_id": 1, "distance": 0}], []]
+
+
 def test_repeated_passages_go_and_first_ones_stay(spark):
     lines = [" ".join(words(i, 20)) for i in range(8)]
     rows = [(1, "\n".join(lines[:5])), (2, "\n".join(["new", *lines[1:4], "short"])),
@@ -103,6 +152,29 @@ def test_mix_meets_its_targets(spark):
         target[r.row.source], size = r.target, size + r["size"]
     assert abs(sum(target.values()) - 1.5 * size) < 1e-6
     assert all(abs(taken[s] - target[s]) <= 2 for s in target)
+    assert mix_sources(docs.limit(0), docs.columns, [3, 1, 2], 1.5, 2).count() == 0
+
+
+def test_rates_equal_a_search_for_the_multiplier(spark):
+    rng = np.random.default_rng(8)
+    sizes = {f"s{i}": {int(x): int(n) for x, n in zip(rng.lognormal(4, 1.5, 50), rng.integers(1, 90, 50))} | {0: 3}
+             for i in range(6)}
+    shares = dict(zip(sizes, [0.0, 0.01, 0.5, 1.0, 1.7, 2.0]))
+    rows = []
+    for s, own in sizes.items():
+        total = sum(x * n for x, n in own.items())
+        rows += [(False, s, x, n, total, shares[s] * total) for x, n in own.items()]
+    frame_ = spark.createDataFrame(rows, "no_source boolean, source string, size long, n long, source_size long, target double")
+    got = {(r.source, r["size"]): r.rate for r in balanced_rates(frame_, 2.0).collect()}
+    for s, own in sizes.items():
+        x, n = (np.array(list(v), float) for v in (own, own.values()))
+        low, high = -1.0, 1.0
+        for _ in range(200):
+            m = (low + high) / 2
+            over = (n * x * np.minimum(2, np.exp(np.minimum(m * x, 1)))).sum() > shares[s] * (x * n).sum()
+            low, high = (low, m) if over else (m, high)
+        want = np.full(len(x), shares[s]) if shares[s] in (0, 2) else np.minimum(2, np.exp(np.minimum(m * x, 1)))
+        assert np.allclose([got[s, int(v)] for v in x], want, atol=2e-3), s
 
 
 def test_token_files_and_counts_equal_the_library(spark):
