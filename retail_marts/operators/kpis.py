@@ -227,7 +227,15 @@ def kpi_rfm_by_order(order_facts: DataFrame, as_of: dt.date | str | None = None)
                        .alias("recency"),
                        "frequency", "monetary"))
     checkpoint_dir(order_facts.sparkSession)
-    scored = metrics.checkpoint(eager=True)
+    return with_segment(metrics.checkpoint(eager=True))
+
+
+def with_segment(metrics: DataFrame) -> DataFrame:
+    """Scores and segment of each customer from recency, frequency and monetary value, 5 being best.
+
+    ``metrics`` is read several times, so it should be checkpointed or stored.
+    """
+    scored = metrics
     for name, order in score_orders().items():
         scored = with_ntile(scored, order, SCORE_BUCKETS, f"{name}_bucket")
         scored = scored.withColumn(name, (F.lit(SCORE_BUCKETS + 1) - F.col(f"{name}_bucket"))
@@ -432,14 +440,14 @@ SELECT a.cohort_month, a.months_since, a.active, s.active AS cohort_size,
 FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since = 0"""
 
 
-def kpi_rfm_by_order_sql(as_of: dt.date | str | None = None) -> str:
-    """DuckDB statement of ``kpi_rfm_by_order``, used as a test oracle."""
+def kpi_rfm_by_order_sql(as_of: dt.date | str | None = None, orders: str = ORDER_FACTS_SQL) -> str:
+    """DuckDB statement of ``kpi_rfm_by_order`` over ``orders``, used as a test oracle."""
     return f"""
 WITH m AS (
   SELECT customer_id,
          CAST(date_diff('day', CAST(MAX(ordered_at) AS DATE), {date_sql(as_of)}) AS BIGINT) AS recency,
          COUNT(*) AS frequency, {_REV} AS monetary
-  FROM ({ORDER_FACTS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id),
+  FROM ({orders}) WHERE customer_id IS NOT NULL GROUP BY customer_id),
 s AS (
   SELECT *,
     CAST(6 - NTILE(5) OVER (ORDER BY recency ASC NULLS LAST, customer_id ASC NULLS LAST) AS BIGINT) AS r_score,

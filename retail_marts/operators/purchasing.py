@@ -59,6 +59,34 @@ def kpi_order_intervals(order_facts: DataFrame) -> DataFrame:
         F.median("days").alias("median_days"))  # keeps one count per distinct number of days
 
 
+def kpi_repeat_survival(order_facts: DataFrame) -> DataFrame:
+    """Share of customers still waiting to order again so many days after their first order (Kaplan-Meier).
+
+    Customers without a second order count as waiting until the last day of the data, so those who
+    came recently don't look lost. The orders of a customer are reduced to days first: the window over
+    one customer holds at most one row per calendar day, and those over all waits one per length.
+    """
+    own = Window.partitionBy("customer_id").orderBy("day")
+    days = (order_facts.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+            .groupBy("customer_id", F.to_date("ordered_at").alias("day")).agg(F.count(F.lit(1)).alias("orders")))
+    back = F.when(F.col("orders") > 1, F.col("day")).otherwise(F.lead("day").over(own))
+    # The last day of the data belongs to some customer, whose last day is seen here.
+    customers = (days.select("day", back.alias("back"), F.row_number().over(own).alias("nth"),
+                             F.max("day").over(Window.partitionBy("customer_id")).alias("latest")).where("nth = 1"))
+    waits = (customers.groupBy(F.datediff("back", "day").cast("bigint").alias("wait"),
+                               F.when(F.col("back").isNull(), F.col("day")).alias("since"))
+             .agg(F.count(F.lit(1)).alias("customers"), F.max("latest").alias("latest")))
+    end = F.max("latest").over(Window.partitionBy())
+    lengths = (waits.select(F.coalesce("wait", F.datediff(end, "since")).alias("days"), "wait", "customers")
+               .groupBy("days").agg(F.sum("customers").alias("ended"), F.coalesce(
+                   F.sum(F.when(F.col("wait").isNotNull(), F.col("customers"))), F.lit(0)).alias("returned")))
+    at_risk = F.sum("ended").over(Window.orderBy(F.col("days").desc()))
+    left = F.product(1 - F.col("returned") / F.col("at_risk")).over(
+        Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (lengths.withColumn("at_risk", at_risk).withColumn("still_waiting", left).where("returned > 0")
+            .select("days", "at_risk", "returned", "still_waiting"))
+
+
 def reconcile_order_payments(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose payments and item amounts disagree or are missing on one side.
 
@@ -105,6 +133,18 @@ WITH numbered AS (
 SELECT order_number, COUNT(*) AS customers, AVG(days) AS mean_days, CAST(MEDIAN(days) AS DOUBLE) AS median_days
 FROM numbered GROUP BY order_number"""
 
+KPI_REPEAT_SURVIVAL_SQL = f"""
+WITH numbered AS (
+       SELECT customer_id, CAST(ordered_at AS DATE) AS day,
+              row_number() OVER (PARTITION BY customer_id ORDER BY ordered_at, order_id) AS nth
+       FROM ({ORDER_FACTS_SQL}) WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL),
+     pairs AS (SELECT MIN(day) FILTER (nth = 1) AS first_day, MIN(day) FILTER (nth = 2) AS back
+               FROM numbered GROUP BY customer_id),
+     waits AS (SELECT COALESCE(back, (SELECT MAX(day) FROM numbered)) - first_day AS days, back FROM pairs),
+     finished AS (SELECT days, COUNT(*) AS returned FROM waits WHERE back IS NOT NULL GROUP BY days),
+     counted AS (SELECT days, returned, (SELECT COUNT(*) FROM waits w WHERE w.days >= f.days) AS at_risk FROM finished f)
+SELECT days, at_risk, returned, PRODUCT(1 - returned / at_risk) OVER (ORDER BY days) AS still_waiting FROM counted"""
+
 RECONCILE_ORDER_PAYMENTS_SQL = f"""
 WITH item_sums AS (SELECT order_id, COUNT(*) AS lines, SUM(total_item_amount) AS item_total
                    FROM ({STG_ORDER_ITEMS_SQL}) GROUP BY order_id),

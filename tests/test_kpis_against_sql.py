@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retail_marts.operators import baskets, facts, kpis, purchasing, quality
+from retail_marts.operators import anomalies, baskets, facts, kpis, purchasing, quality, segment_moves
 from retail_marts.plans import jobs
 from retail_marts.schemas import output_schema
 
@@ -37,6 +37,9 @@ CASES = {
     "kpi_product_performance": purchasing.KPI_PRODUCT_PERFORMANCE_SQL,
     "kpi_installment_use": purchasing.KPI_INSTALLMENT_USE_SQL,
     "kpi_order_intervals": purchasing.KPI_ORDER_INTERVALS_SQL,
+    "kpi_repeat_survival": purchasing.KPI_REPEAT_SURVIVAL_SQL,
+    "kpi_revenue_anomalies": anomalies.KPI_REVENUE_ANOMALIES_SQL,
+    "kpi_segment_moves": segment_moves.kpi_segment_moves_sql(),
     "reconcile_order_payments": purchasing.RECONCILE_ORDER_PAYMENTS_SQL,
     "validate_raw_amounts": quality.VALIDATE_RAW_AMOUNTS_SQL,
 }
