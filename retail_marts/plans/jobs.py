@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_marts.operators import (
+    anomalies,
     approx,
+    audience,
     baskets,
+    delivery_times,
     facts,
     forecast,
     kpis,
@@ -23,6 +26,7 @@ from retail_marts.operators import (
     quarantine,
     repeat_orders,
     revenue,
+    segment_moves,
 )
 from retail_marts.plans import refresh
 from retail_marts.plans.models import Models
@@ -359,6 +363,17 @@ def kpi_segment_summary(spark: SparkSession, source_dir: str, as_of: AsOf = None
     return kpis.kpi_segment_summary(rfm)
 
 
+def kpi_segment_moves(spark: SparkSession, source_dir: str, from_date: dt.date | str = "2023-08-01",
+                      to_date: dt.date | str = "2023-11-01") -> DataFrame:
+    """Customers who moved from one RFM segment to another between two dates, and what they spent."""
+    return segment_moves.kpi_segment_moves(order_facts(spark, source_dir), from_date, to_date)
+
+
+def kpi_revenue_anomalies(spark: SparkSession, source_dir: str, weeks: int = 6, limit: float = 6) -> DataFrame:
+    """Revenue per day against what is usual for its weekday, with days that stand out flagged."""
+    return anomalies.kpi_revenue_anomalies(order_facts(spark, source_dir), weeks, limit)
+
+
 def kpi_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, orders, item total, share and rank of every product sold."""
     return purchasing.kpi_product_performance(item_facts(spark, source_dir))
@@ -379,6 +394,11 @@ def kpi_order_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.kpi_order_intervals(order_facts(spark, source_dir))
 
 
+def kpi_repeat_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers who have not ordered again so many days after their first order."""
+    return purchasing.kpi_repeat_survival(order_facts(spark, source_dir))
+
+
 def reconcile_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose payments and item amounts disagree or are missing."""
     m = _models(spark, source_dir)
@@ -392,6 +412,11 @@ def predict_repeat_orders(spark: SparkSession, source_dir: str, cutoff: dt.date
     return repeat_orders.predict_repeat_orders(orders, cutoff, horizon)
 
 
+def predict_delivery_days(spark: SparkSession, source_dir: str, cutoff: dt.date | str = "2023-08-01") -> DataFrame:
+    """Expected days to arrive, with a range, for each order placed from ``cutoff`` on."""
+    return delivery_times.predict_delivery_days(order_facts(spark, source_dir), cutoff)
+
+
 def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One clean city, state and label per customer."""
     return locations.conform_customers(_models(spark, source_dir).stg_customers)
@@ -433,6 +458,14 @@ def export_marts(spark: SparkSession, source_dir: str, out_dir: str | None = Non
         models.release()
 
 
+def customers_of_any_period(spark: SparkSession, source_dir: str, database: str | None = None,
+                            location: str | None = None) -> DataFrame:
+    """Replace the table ``daily_customers``; distinct and returning customers of every span of months from it."""
+    stored = sinks.write_table(audience.daily_customers(order_facts(spark, source_dir)), "daily_customers",
+                               database, location or _tables_root(spark, source_dir))
+    return audience.customers_of_any_period(spark.read.parquet(stored.path))
+
+
 def quarantine_failed_rows(spark: SparkSession, source_dir: str, database: str | None = None,
                            location: str | None = None) -> DataFrame:
     """Store raw rows that fail a data test apart from the rest; returns the counts per relation."""

@@ -160,6 +160,13 @@ OUTPUT_DDL: dict[str, str] = {
         "value decimal(38,2), mean_value double"),
     "kpi_order_intervals": (
         "order_number bigint, customers bigint, mean_days double, median_days double"),
+    "kpi_repeat_survival": "days bigint, at_risk bigint, returned bigint, still_waiting double",
+    "kpi_revenue_anomalies": "day date, revenue decimal(38,2), usual double, spread double, unusual boolean",
+    "kpi_segment_moves": (
+        "from_segment string, to_segment string, customers bigint, share double, revenue decimal(38,2)"),
+    "predict_delivery_days": (
+        "order_id string, expected_days double, low_days double, high_days double, actual_days bigint"),
+    "customers_of_any_period": "first_month date, last_month date, customers double, returning double",
     "reconcile_order_payments": (
         "order_id string, in_orders boolean, lines bigint, payments bigint, "
         "item_total decimal(38,2), paid decimal(38,2), difference decimal(38,2)"),
