@@ -22,6 +22,8 @@ from retail_marts.operators.kpis import ratio
 from retail_marts.session import checkpoint_dir
 
 REFINEMENTS = 3
+FORECAST_SCHEMA = ("month date, revenue decimal(38,2), trend double, seasonal_index double, forecast double, "
+                   "is_forecast boolean")
 
 
 def _season(history: DataFrame, trend: Column) -> DataFrame:
@@ -35,13 +37,13 @@ def _season(history: DataFrame, trend: Column) -> DataFrame:
 
 def revenue_forecast(monthly_sales: DataFrame, horizon: int = 6) -> DataFrame:
     """Fitted and forecast revenue per month: month, revenue (null ahead), trend,
-    seasonal_index, forecast, is_forecast."""
+    seasonal_index, forecast, is_forecast. Without any history there is nothing to forecast from, and no row."""
     checkpoint_dir(monthly_sales.sparkSession)
     # One row per calendar month: checkpointed once, then every later step reads it.
     sales = monthly_sales.select("month", "revenue", F.col("revenue").cast("double").alias("y")).checkpoint()
     span = sales.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
-    if span is None or span.first is None:
-        raise ValueError("the monthly sales history is empty")
+    if span.first is None:
+        return monthly_sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     t = F.months_between(F.col("month"), F.lit(span.first)).cast("double")
     history = sales.withColumn("t", t)
     adjusted = history.withColumn("z", F.col("y"))

@@ -132,17 +132,19 @@ def kpi_delivery_by_state(delivery: DataFrame) -> DataFrame:
         F.max(days).cast("bigint").alias("max_days"))
 
 
-def kpi_underperforming_states(revenue_by_state: DataFrame, delivery_by_state: DataFrame,
-                               delivery: DataFrame) -> DataFrame:
-    """States with revenue below the mean state's and deliveries slower than average."""
+def kpi_underperforming_states(revenue_by_state: DataFrame, delivery: DataFrame) -> DataFrame:
+    """States with revenue below the mean state's and deliveries slower than average.
+
+    The average over all deliveries comes from the sums per state, so they are read once.
+    """
     states = revenue_by_state.where(F.col("etat").isNotNull())
     mean_state_revenue = states.select(ratio(F.sum("revenue"), F.count(F.lit(1)))).scalar()
-    mean_days = delivery.select(F.avg("delai_livraison").cast("double")).scalar()
-    slow = delivery_by_state.where(F.col("etat").isNotNull()).select(
-        F.col("etat").alias("d_etat"), "mean_days")
-    joined = states.join(slow, states["etat"] == slow["d_etat"], "inner")
-    return (joined.where((F.col("revenue").cast("double") < mean_state_revenue)
-                         & (F.col("mean_days") > mean_days))
+    days = F.col("delai_livraison")
+    speed = delivery.groupBy(F.col("etat").alias("d_etat")).agg(F.sum(days).alias("days"), F.count(days).alias("n"))
+    mean_days = speed.select(ratio(F.sum("days"), F.sum("n"))).scalar()
+    return (states.join(speed, states["etat"] == speed["d_etat"], "inner")
+            .withColumn("mean_days", ratio(F.col("days"), F.col("n")))
+            .where((F.col("revenue").cast("double") < mean_state_revenue) & (F.col("mean_days") > mean_days))
             .select("etat", "revenue", "mean_days"))
 
 

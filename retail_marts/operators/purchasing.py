@@ -47,13 +47,26 @@ def kpi_installment_use(raw_payments: DataFrame) -> DataFrame:
             .withColumn("mean_value", ratio(F.col("value"), F.col("payments"))))
 
 
+def _order_days(order_facts: DataFrame) -> DataFrame:
+    """(customer_id, day, orders) for each day on which a known customer ordered."""
+    return (order_facts.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+            .groupBy("customer_id", F.to_date("ordered_at").alias("day")).agg(F.count(F.lit(1)).alias("orders")))
+
+
 def kpi_order_intervals(order_facts: DataFrame) -> DataFrame:
-    """Customers who reach their first, second and later order, and the days they waited for it."""
-    own = Window.partitionBy("customer_id").orderBy("ordered_at", "order_id")
-    day = F.to_date("ordered_at")
-    orders = (order_facts.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
-              .select(F.row_number().over(own).cast("bigint").alias("order_number"),
-                      F.datediff(day, F.lag(day).over(own)).alias("days")))
+    """Customers who reach their first, second and later order, and the days they waited for it.
+
+    Waits count whole days, so orders are summed per customer and day first, and the window over one
+    customer holds at most one row per calendar day. The numbers of the orders follow from those sums.
+    """
+    own = Window.partitionBy("customer_id").orderBy("day")
+    upto = F.sum("orders").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = (_order_days(order_facts)
+            .withColumn("waited", F.datediff("day", F.lag("day").over(own))).withColumn("last", upto)
+            .withColumn("first", F.col("last") - F.col("orders") + 1))
+    orders = (days.select("first", "waited", F.explode(F.sequence("first", "last")).alias("order_number"))
+              .select("order_number", F.when(F.col("order_number") == F.col("first"), F.col("waited"))
+                      .otherwise(0).alias("days")))
     return orders.groupBy("order_number").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("days").alias("mean_days"),
         F.median("days").alias("median_days"))  # keeps one count per distinct number of days
@@ -67,8 +80,7 @@ def kpi_repeat_survival(order_facts: DataFrame) -> DataFrame:
     one customer holds at most one row per calendar day, and those over all waits one per length.
     """
     own = Window.partitionBy("customer_id").orderBy("day")
-    days = (order_facts.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
-            .groupBy("customer_id", F.to_date("ordered_at").alias("day")).agg(F.count(F.lit(1)).alias("orders")))
+    days = _order_days(order_facts)
     back = F.when(F.col("orders") > 1, F.col("day")).otherwise(F.lead("day").over(own))
     # The last day of the data belongs to some customer, whose last day is seen here.
     customers = (days.select("day", back.alias("back"), F.row_number().over(own).alias("nth"),

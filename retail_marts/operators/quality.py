@@ -106,6 +106,10 @@ DEFAULT_SUITE: tuple[DataTest, ...] = tuple(
     + _not_null("mart_topcity", "order_id", "city", "etat", "payment")
 )
 
+# Relations that hold each row of another one once, with some of its columns under the same names.
+SAME_ROWS = {"int_customers_orders": "int_sales", "mart_ca": "int_sales", "mart_10category_winners": "int_sales",
+             "mart_customer_metrics": "int_sales", "mart_topcity": "int_sales", "mart_delivery_delay": "int_delivery"}
+
 REPORT_RELATIONS = tuple(dict.fromkeys(t.relation for t in DEFAULT_SUITE))
 
 
@@ -120,35 +124,39 @@ def _failure_count(test: DataTest) -> Column:
     raise ValueError(f"{test.check} is not a row-count test")
 
 
-def _long_rows(relation: str, tests: list[DataTest], counts: DataFrame) -> DataFrame:
+def _long_rows(tests: list[DataTest], counts: DataFrame) -> DataFrame:
     rows = F.array(*[
-        F.struct(F.lit(relation).alias("relation"), F.lit(t.check).alias("check"),
+        F.struct(F.lit(t.relation).alias("relation"), F.lit(t.check).alias("check"),
                  F.lit(t.column).alias("column"), F.col(f"f{i}").cast("bigint").alias("failures"))
         for i, t in enumerate(tests)])
     return counts.select(F.inline(rows))
 
 
-def relation_failures(relation: str, df: DataFrame, tests: list[DataTest]) -> DataFrame:
-    """(relation, check, column, failures) for the tests of one relation."""
+def relation_failures(df: DataFrame, tests: list[DataTest]) -> DataFrame:
+    """(relation, check, column, failures) for tests that the rows of ``df`` answer."""
     parts = []
     counted = [t for t in tests if t.check != UNIQUE]
     if counted:
         counts = df.agg(*[_failure_count(t).alias(f"f{i}") for i, t in enumerate(counted)])
-        parts.append(_long_rows(relation, counted, counts))
+        parts.append(_long_rows(counted, counts))
     for t in (t for t in tests if t.check == UNIQUE):
         failing = check_unique(df, t.column).agg(F.count(F.lit(1)).alias("f0"))
-        parts.append(_long_rows(relation, [t], failing))
+        parts.append(_long_rows([t], failing))
     return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(relations: dict[str, DataFrame],
-                   tests: tuple[DataTest, ...] = DEFAULT_SUITE) -> DataFrame:
-    """One row per test: relation, check, column, failures and the warn/error flags."""
-    by_relation: dict[str, list[DataTest]] = {}
+                   tests: tuple[DataTest, ...] = DEFAULT_SUITE,
+                   same_rows: dict[str, str] | None = None) -> DataFrame:
+    """One row per test: relation, check, column, failures and the warn/error flags.
+
+    Tests of a relation named in ``same_rows`` are answered by the relation that it takes its rows
+    from, in the same pass. Leave it out to test stored copies.
+    """
+    by_source: dict[str, list[DataTest]] = {}
     for t in tests:
-        by_relation.setdefault(t.relation, []).append(t)
-    parts = [relation_failures(name, relations[name], group)
-             for name, group in by_relation.items()]
+        by_source.setdefault((same_rows or {}).get(t.relation, t.relation), []).append(t)
+    parts = [relation_failures(relations[name], group) for name, group in by_source.items()]
     report = reduce(DataFrame.unionByName, parts)
     failing = F.col("failures") > 0
     return report.select("relation", "check", "column", "failures",

@@ -209,13 +209,12 @@ def check_expression(spark: SparkSession, source_dir: str, relation: str = "stg_
 def quality_report(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     """The default suite of 66 data tests over the models, with failure counts.
 
-    The wide sales table is written once to the checkpoint folder and the
-    marts the tests read are served from that copy; the report (66 rows) is
-    computed, then the copy is removed.
+    The wide sales table is written once to the checkpoint folder. One pass over that copy serves
+    the tests of all relations that hold its rows unchanged. The copy is removed afterwards.
     """
     models = _models(spark, source_dir, as_of).stage()
     relations = {name: models.relation(name) for name in quality.REPORT_RELATIONS}
-    report = quality.quality_report(relations)
+    report = quality.quality_report(relations, same_rows=quality.SAME_ROWS)
     try:
         rows = report.collect()  # 66 rows, one per test
     finally:
@@ -295,9 +294,7 @@ def kpi_delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_underperforming_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """States below the mean state's revenue with slower deliveries."""
     m = _models(spark, source_dir)
-    delivery = m.int_delivery
-    return kpis.kpi_underperforming_states(kpis.kpi_revenue_by_state(_order_facts(m)),
-                                           kpis.kpi_delivery_by_state(delivery), delivery)
+    return kpis.kpi_underperforming_states(kpis.kpi_revenue_by_state(_order_facts(m)), m.int_delivery)
 
 
 def kpi_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:

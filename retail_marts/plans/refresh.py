@@ -84,7 +84,6 @@ def kpi_tables(models: Models, stage_dir: str) -> dict[str, DataFrame]:
     delivery = models.int_delivery
     monthly = kpis.kpi_monthly_sales(order_facts)
     by_state = kpis.kpi_revenue_by_state(order_facts)
-    delivery_by_state = kpis.kpi_delivery_by_state(delivery)
     rfm = kpis.kpi_rfm_by_order(order_facts, models.as_of)
     return {
         "kpi_overview": kpis.kpi_overview(order_facts),
@@ -94,9 +93,8 @@ def kpi_tables(models: Models, stage_dir: str) -> dict[str, DataFrame]:
         "kpi_revenue_by_state": by_state,
         "kpi_top_cities": kpis.kpi_top_cities(order_facts),
         "kpi_basket_by_city": kpis.kpi_basket_by_city(order_facts),
-        "kpi_delivery_by_state": delivery_by_state,
-        "kpi_underperforming_states": kpis.kpi_underperforming_states(
-            by_state, delivery_by_state, delivery),
+        "kpi_delivery_by_state": kpis.kpi_delivery_by_state(delivery),
+        "kpi_underperforming_states": kpis.kpi_underperforming_states(by_state, delivery),
         "kpi_top_categories": kpis.kpi_top_categories(item_facts),
         "kpi_price_vs_demand": kpis.kpi_price_vs_demand(item_facts),
         "kpi_category_trend": kpis.kpi_category_trend(item_facts),

@@ -107,3 +107,10 @@ def test_forecast_recovers_a_clean_seasonal_trend(spark):
     for i, r in enumerate(ahead):
         truth = (1000 + 10 * (36 + i)) * season[i % 12]
         assert r.forecast == pytest.approx(truth, rel=0.02)
+
+
+def test_forecast_of_no_history_is_empty(spark):
+    monthly = jobs.kpi_monthly_sales(spark, data_dir("odd"))
+    result, full = forecast.revenue_forecast(monthly.limit(0)), forecast.revenue_forecast(monthly)
+    assert result.count() == 0
+    assert [(f.name, f.dataType) for f in result.schema] == [(f.name, f.dataType) for f in full.schema]
