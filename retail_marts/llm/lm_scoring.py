@@ -5,11 +5,12 @@ is left out. A pair that other documents have scores its share of the first word
 backs off to ``BACKOFF`` times the share of the second word alone, and a word seen nowhere else counts
 as seen once.
 
-Documents become their distinct word pairs, which cross the network once, partitioned by a hash of the
-pair, and meet the pair's count there. The one word count that each needs comes from a broadcast of the
+Documents become their distinct word pairs. They cross the network once, packed into lists: one per slice
+of text and bucket of pairs, where a pair costs little more than its hash. There are as many buckets as keep
+each near ``BUCKET_PAIRS``, and one task at a time counts a bucket. The one word count that each needs comes from a broadcast of the
 common words, those with more than one in ``COMMON_SHARE`` of all words, which bounds their number. Pairs
 that need a rarer word stay open and are joined to the whole word table. Pairs with more than one in
-``HOT_SHARE`` of all words stay open too: their rows are spread evenly and meet a small table of their
+``HOT_SHARE`` of all words stay open too: they are spread over all buckets and meet a small table of their
 counts at the end. The scores are summed per document.
 """
 
@@ -21,7 +22,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.common import new_folder, slices_by_bytes, whole_text
@@ -30,6 +31,8 @@ BACKOFF = 0.4
 HOT_SHARE = 1000
 SLICE_BYTES = 2 << 20
 COMMON_SHARE = 2_000_000  # so fewer than 4 million words are broadcast
+BUCKET_PAIRS = 1 << 20
+OUTPUT_ROWS = 100_000  # per Arrow batch
 WORD_BITS = 32  # two word hashes make one 64-bit pair
 START = 0  # stands before the first word of a text
 
@@ -64,19 +67,59 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield part, owner[full], before[full], words[full]
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pairs of each row and how often it has them, and one null pair that carries the row's doc_id."""
+def _pair_lists(batches: Iterator[pa.RecordBatch], hot: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each row and how often it has them, as one list per bucket and slice.
+
+    Rows are numbered on from the slice's first. One list more, without pairs, carries their doc_ids.
+    """
+    names = ["bucket", "first_row", "place", "pair", "n", "doc_id"]
     for part, owner, before, words in _slices(batches):
-        pairs = before << WORD_BITS | words
+        pairs, first_row = before << WORD_BITS | words, part["row"][0].as_py()
         order = np.lexsort((pairs, owner))
-        owner, pairs = owner[order], pairs[order]
-        first, n = _runs(owner, pairs)
-        none = pa.nulls(len(part), pa.int64())
-        yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], none, pa.array(np.zeros(len(part), np.int64))],
-                                         ["doc_id", "row", "pair", "n"])
+        first, n = _runs(owner[order], pairs[order])
+        owner, pairs = owner[order][first], pairs[order][first]
+        mixed = np.where(np.isin(pairs, hot), first_row + owner, pairs).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bucket = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        start, _ = _runs(bucket[order])
+        ends = pa.array(np.append(start, len(order)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values[order], kind))
+                 for values, kind in ((owner, pa.int32()), (pairs, pa.int64()), (n, pa.int32()))]
+        none = pa.nulls(len(start), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(n), pa.int64()), part["row"].take(pa.array(owner[first])), pa.array(pairs[first]), pa.array(n)],
-            ["doc_id", "row", "pair", "n"])
+            [pa.array(bucket[order][start]), pa.array(np.full(len(start), first_row)), *lists, none], names)
+        ids = pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["doc_id"])
+        yield pa.RecordBatch.from_arrays([pa.array([first_row % buckets]), pa.array([first_row]),
+                                          *[pa.nulls(1, column.type) for column in lists], ids], names)
+
+
+def _with_counts(bucket: pa.Table, hot: np.ndarray) -> pa.Table:
+    """A row per pair and document with the pair's count in all documents, if several have it.
+
+    ``needed`` is the word whose count the score takes as well: the pair's first if other documents have
+    the pair, else its second. Hot pairs have neither yet.
+    """
+    lists = bucket.filter(pc.is_null(bucket["doc_id"]))
+    carriers = bucket.filter(pc.is_valid(bucket["doc_id"]))
+    place, pairs, n = (pc.list_flatten(lists[c]).to_numpy() for c in ("place", "pair", "n"))
+    row = np.repeat(lists["first_row"].to_numpy(), pc.list_value_length(lists["pair"]).to_numpy()) + place
+    order = np.argsort(pairs, kind="stable")
+    row, pairs, n = row[order], pairs[order], n[order].astype(np.int64)
+    first, size = _runs(pairs)
+    both = np.repeat(np.add.reduceat(n, first) if len(n) else n, size)
+    is_hot = np.isin(pairs, hot)
+    shared = np.repeat(size > 1, size) & ~is_hot
+    word = np.where(shared, pairs >> WORD_BITS, pairs) & ((1 << WORD_BITS) - 1)
+    counted = pa.table({"doc_id": pa.nulls(len(n), pa.int64()), "row": row, "n": n, "hot": pa.array(pairs, mask=~is_hot),
+                        "both": pa.array(both, mask=~shared), "needed": pa.array(word, mask=is_hot)})
+    ids = pc.list_flatten(carriers["doc_id"])
+    sizes = pc.list_value_length(carriers["doc_id"]).to_pylist()
+    rows = [np.arange(start, start + k) for start, k in zip(carriers["first_row"].to_pylist(), sizes)]
+    none = pa.nulls(len(ids), pa.int64())
+    named = pa.table({"doc_id": ids, "row": np.concatenate([np.empty(0, np.int64), *rows]),
+                      "n": np.zeros(len(ids), np.int64), "hot": none, "both": none, "needed": none})
+    return pa.Table.from_batches([b for t in (counted, named) for b in t.to_batches(max_chunksize=OUTPUT_ROWS)],
+                                 counted.schema)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +168,15 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         return F.when(F.col("both").isNotNull(), F.shiftrightunsigned(pair, WORD_BITS)).otherwise(word)
 
     # All hot pairs and perhaps some near that share: fewer than 2 * HOT_SHARE in all.
-    hot = counted.where(F.col("together") * 2 * HOT_SHARE > total).select("pair", F.col("pair").alias("hot"))
-    is_spread = F.col("hot").isNotNull() | F.col("pair").isNull()
-    same = Window.partitionBy("key")
-    met = (rows.mapInArrow(_word_pairs, "doc_id long, row long, pair long, n long")
-           .join(F.broadcast(hot), "pair", "left")
-           .select("doc_id", "row", "n", "hot", F.when(is_spread, F.xxhash64("row", "pair"))
-                   .otherwise(F.col("pair")).alias("key"))
-           .withColumn("both", F.when(F.count(F.lit(1)).over(same) > 1, F.sum("n").over(same)))
-           .withColumn("needed", F.when(F.col("hot").isNull() & (F.col("n") > 0), needed("key"))))
+    hot = np.array([r.pair for r in counted.where(F.col("together") * 2 * HOT_SHARE > total).select("pair").collect()], np.int64)
+    lists = rows.mapInArrow(partial(_pair_lists, hot=hot, buckets=total // BUCKET_PAIRS + 1),
+                            "bucket long, first_row long, place array<int>, pair array<long>, n array<int>, doc_id array<long>")
+
+    def with_counts(bucket: pa.Table) -> pa.Table:
+        return _with_counts(bucket, hot)
+
+    met = lists.groupBy("bucket").applyInArrow(
+        with_counts, "doc_id long, row long, n long, hot long, both long, needed long")
     common = words.where(F.greatest("leading", "alone") * COMMON_SHARE > total)
     is_open = F.col("known").isNull() & (F.col("n") > 0)
     summed = _written(
