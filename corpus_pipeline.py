@@ -17,7 +17,7 @@ from retail_marts.llm import queries
 from retail_marts.llm.common import new_folder, table, whole_text
 from retail_marts.llm.decontamination import item_finder
 from retail_marts.llm.mixing import mix_sources
-from retail_marts.llm.near_duplicates import near_duplicates
+from retail_marts.llm.near_duplicates import is_blank, near_duplicates
 from retail_marts.llm.toxicity import fit_toxicity, toxicity_scorer
 
 
@@ -30,15 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each class of near copies, that with the lowest id. Repeated rows count once.
 
-    Blank texts have no copies, so each is a class of its own and all their rows stay.
+    Blank texts have no copies, so all their rows stay. Merging the repeated rows deals the documents
+    by key, and those that go are left out where they then lie, so whole texts are shuffled once.
     """
-    stays = near_duplicates(docs).where("kept").select(
-        F.struct("doc_id", "text_key").alias("stays"), (F.col("class_size") == 1).alias("alone")).distinct()
-    key = F.struct("doc_id", F.unhex(F.md5(whole_text())).alias("text_key"))
-    rows = docs.select(F.struct("*").alias("document"), key.alias("key"))
-    kept = rows.join(stays, F.col("key").eqNullSafe(F.col("stays")))
-    own = F.when(F.col("alone"), F.monotonically_increasing_id())
-    return kept.withColumn("own", own).dropDuplicates(["key", "own"]).select("document.*")
+    goes = (near_duplicates(docs).groupBy("doc_id", "text_key").agg(F.max("kept").alias("stays")).where("NOT stays")
+            .select(F.struct("doc_id", "text_key", F.lit(None).cast("long").alias("own")).alias("key")))
+    own = F.when(is_blank(whole_text()), F.monotonically_increasing_id())
+    key = F.struct("doc_id", F.unhex(F.md5(whole_text())).alias("text_key"), own.alias("own"))
+    rows = docs.select(F.struct("*").alias("document"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(goes, "key", "left_anti").select("document.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.llm.common import slices_by_bytes, stored, whole_text
@@ -36,6 +36,7 @@ STEP = 25  # MinHash values compared at once
 TOLERANCE = 1e-4
 SLICE_BYTES = 4 << 20
 COLUMNS = 4096  # n-grams counted at once when sets are verified
+SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())  # what stands between words
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -69,6 +70,11 @@ def ngram_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
                 yield np.array([xxhash.xxh64_intdigest(own.tobytes())], np.uint64)
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a text has no words, and so no n-grams."""
+    return F.ltrim(text, F.lit(SPACES)) == ""
+
+
 def min_hashes(ngrams: np.ndarray) -> np.ndarray:
     """One 32-bit MinHash value per hash function."""
     lowest = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import zlib
 
@@ -16,7 +17,7 @@ from retail_marts.llm.decontamination import ItemIndex, allowed_edits, edit_dist
 from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.line_dedup import remove_repeated_lines
 from retail_marts.llm.mixing import balanced_rates, mix_sources
-from retail_marts.llm.near_duplicates import near_duplicates
+from retail_marts.llm.near_duplicates import is_blank, near_duplicates, ngram_sets
 from retail_marts.llm.token_counts import token_counts
 from retail_marts.llm.token_files import ids_crc32, read_token_files, write_token_files
 
@@ -82,6 +83,27 @@ def test_one_of_similar_stays_and_all_blank_texts(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == [(0, "")] * 3 + [(1, " ")] * 2 + [(2, text)]
 
 
+def test_whole_texts_are_shuffled_once_to_keep_one_of_similar(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = keep_one_of_similar(spark, frame(spark, ODD), "")
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = got._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Keys have few columns of known names; only a shuffle of documents carries a value of the whole row.
+    shuffled = re.findall(r"\) Exchange\nInput [^\n]*(?:document|valueSet)#", plan)
+    assert len(shuffled) == 1
+
+
+def test_blank_texts_are_those_without_ngrams(spark):
+    texts = [chr(c) * 2 for c in range(0x3100)] + ["", " \t\u2003\n", " a ", "\u3000b"]
+    got = frame(spark, list(enumerate(texts))).select("doc_id", is_blank(F.col("text")).alias("blank")).collect()
+    without = [not len(s) for s in ngram_sets(pa.array(texts))]
+    assert [r.blank for r in sorted(got)] == without and sum(without) == 31
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark):
     item = words(3, 30)
     edited = [*item[:5], "changed", *item[6:15], *item[16:], "more"]
