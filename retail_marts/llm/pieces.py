@@ -5,6 +5,9 @@ stands. So texts are cut at single spaces, each distinct piece is encoded once b
 and the results are put together again. A cut is only made between two characters that are not
 white space, where the pre-tokenizers below always end a word: the ids equal those of the whole
 text. Tokenizers with other rules get whole texts.
+
+Most of the time of an encoding goes into tracking where each token came from. Byte-level pieces
+of common characters are therefore cut into words here and given to the library's model directly.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import json
 import re
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,13 @@ import pyarrow.compute as pc
 _UNSAFE = r"[\s\x0b\x1c-\x1f\x{85}\pZ] | [\s\x0b\x1c-\x1f\x{85}\pZ]"
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# Letters and marks whose class is the same in every Unicode version: ASCII, Latin, Cyrillic, dashes and quotes.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ"
+_MARKS = r"!-/:-@\[-`{-~‐-‧"
+_PLAIN = re.compile(rf" [{_LETTERS}0-9{_MARKS}][{_LETTERS}0-9{_MARKS}\t\n]*")
+# The words of byte-level tokenizers, for plain pieces.
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|\s+(?!\S)|\s+")
+
 
 def cut_prefix(tokenizer_json: str) -> str | None:
     """What a piece after a cut starts with, or None if texts must not be cut.
@@ -44,6 +55,13 @@ def cut_prefix(tokenizer_json: str) -> str | None:
     return "" if drops_space and {n["type"] for n in steps} <= known else None
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class PieceEncoder:
     """Encodes batches of texts; remembers up to ``max_pieces`` distinct pieces between batches."""
 
@@ -54,6 +72,9 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.prefix = cut_prefix(self.tokenizer.to_str())
+        self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.characters = byte_characters() | {0: "\0"}  # 0 parts the words
         self.max_pieces = max_pieces
         self._forget()
 
@@ -69,6 +90,18 @@ class PieceEncoder:
         flat = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
         return flat, counts
 
+    def _encode_plain(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain pieces of a byte-level tokenizer. Each starts with its only space."""
+        text = "".join(pieces)
+        if not pieces or any(t in text for t in self.added):
+            return self._encode(pieces)
+        words = "\0".join(_WORD.findall(text)).encode().decode("latin-1").translate(self.characters).split("\0")
+        found = list(map(self.model.tokenize, words))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(map(attrgetter("id"), chain.from_iterable(found)), np.uint32, int(sizes.sum()))
+        opens = np.fromiter((w[0] == self.characters[32] for w in words), bool, len(words))
+        return flat, np.add.reduceat(sizes, np.flatnonzero(opens))
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Pieces of all texts and the number of pieces of each."""
         unsafe = pc.match_substring_regex(texts, _UNSAFE)
@@ -98,7 +131,8 @@ class PieceEncoder:
             codes = coded.indices.to_numpy()
         if len(self.known) + len(distinct) > self.max_pieces:
             self._forget()
-        distinct = distinct.to_numpy(zero_copy_only=False)
+        # As UTF-8, since the hashes of str are equal for some different texts ("ba" and U+6162).
+        distinct = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
         at = np.searchsorted(self.known, hashes)
         new = np.append(self.known, 0)[at] != hashes
@@ -106,9 +140,13 @@ class PieceEncoder:
         where = np.append(self.place, 0)[at]
         if new.any():
             missing = np.flatnonzero(new)
-            missing = missing[np.argsort(hashes[missing])]
-            ids, sizes = self._encode(distinct[missing].tolist())
+            texts = np.array([p.decode() for p in distinct[missing]], object)
+            plain = np.array([bool(self.prefix and _PLAIN.fullmatch(t)) for t in texts])
+            parts = self._encode_plain(texts[plain].tolist()), self._encode(texts[~plain].tolist())
+            ids, sizes = map(np.concatenate, zip(*parts))
+            missing = np.concatenate([missing[plain], missing[~plain]])
             where[missing] = len(self.known) + np.arange(len(missing))
+            missing = missing[np.argsort(hashes[missing])]
             self.place = np.insert(self.place, at[missing], where[missing])
             self.known = np.insert(self.known, at[missing], hashes[missing])
             self.ids = np.concatenate([self.ids, ids])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import tempfile
 import zlib
@@ -18,6 +19,7 @@ from retail_marts.llm.exact_dedup import exact_duplicates
 from retail_marts.llm.line_dedup import remove_repeated_lines
 from retail_marts.llm.mixing import balanced_rates, mix_sources
 from retail_marts.llm.near_duplicates import is_blank, near_duplicates, ngram_sets
+from retail_marts.llm.pieces import PieceEncoder
 from retail_marts.llm.token_counts import token_counts
 from retail_marts.llm.token_files import ids_crc32, read_token_files, write_token_files
 
@@ -199,6 +201,28 @@ def test_rates_equal_a_search_for_the_multiplier(spark):
         assert np.allclose([got[s, int(v)] for v in x], want, atol=2e-3), s
 
 
+def test_common_pieces_go_to_the_model_and_keep_their_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = PieceEncoder(path)
+    library, encode, slow = encoder.tokenizer, encoder._encode, []
+    encoder._encode = lambda texts: slow.extend(texts) or encode(texts)
+    rng = random.Random(5)  # made-up texts of parts that decide where words end
+    parts = [" ", " ", " ", "\n", "\t", "'s", "'ll", "'", "it", "Größe", "мир", "世界", "12", "²", ".", "—", "“", "\x00", "\x1c",
+             "\u00a0", "µ", "🙂", "e\u0301", "<|endoftext|>", "<|endof"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4)]
+        ids, counts = encoder.encode(pa.array(texts))
+        want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(want, []) and counts.tolist() == [*map(len, want)], texts
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):  # Python's hash is equal for these two texts
+        own = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        ids, _ = own.encode(pa.array(["ba", "\u6162"]))
+        assert ids.tolist() == sum((own.tokenizer.encode(t, add_special_tokens=False).ids for t in ("ba", "\u6162")), [])
+    slow.clear()
+    encoder.encode(pa.array(["Once the traveller's old map, folded twice,\nshowed 37 “hidden” Wörter 界"]))
+    assert sorted(slow) == [" 界", "Once"]
+
+
 def test_token_files_and_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
